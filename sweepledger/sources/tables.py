@@ -20,6 +20,22 @@ TABLE_COLUMNS = {
 }
 
 
+# Column types of each bookkeeping table, for readers that must not infer them (streams).
+TABLE_SCHEMAS = {
+    "scenario_requests": (
+        "scenario string, first_year string, last_year string, population string, starting_seed string, "
+        "runs_per_batch string, batches string, model_path string, submitted_at timestamp"
+    ),
+    "output_listing": (
+        "job_id bigint, scenario string, phase string, listed_at timestamp, root string, name string, "
+        "entry_type string, size_bytes bigint, modified_at timestamp"
+    ),
+    "launcher_log": "job_id bigint, log_file string, line_no bigint, line string, host string, shipped_at timestamp",
+    "population_lines": "file_path string, line_no bigint, line string",
+    "published_manifests": "scenario string, line_no bigint, path string, published_at timestamp",
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
