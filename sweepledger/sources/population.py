@@ -76,6 +76,31 @@ def numbered_lines(spark: SparkSession, location: str | list[str], pattern: str)
     return numbered
 
 
+def check_headers(spark: SparkSession, location: str | list[str], pattern: str, header: str) -> None:
+    """Fail unless the first line of every matching file equals ``header``.
+
+    A file's first line is the first row of its first split, so this reads
+    one aggregate row per file and shuffles no lines.
+    """
+    paths = [location] if isinstance(location, str) else list(location)
+    raw = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").text(paths)
+    first = (
+        raw.select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"),
+        )
+        .where(F.col("block") == 0)
+        .groupBy("uri")
+        .agg(F.min_by("line", "seq").alias("line"))
+    )
+    bad = first.where(F.col("line") != F.lit(header)).select(_file_path_text(F.col("uri")).alias("f"), "line").limit(5).collect()
+    if bad:
+        detail = "; ".join(f"{r.f}: {r.line!r}" for r in bad)
+        raise ValueError(f"header differs from the schema ({header!r}) in {detail}")
+
+
 def file_tag(source_file, pattern: str):
     """The text that ``*`` matched in the file's base name."""
     regex = "^" + re.escape(pattern).replace(r"\*", "(.*)") + "$"
@@ -92,18 +117,14 @@ def read_input_files(
 
     ``rows`` has the schema's columns plus ``source_file`` and ``file_tag``;
     repeated lines stay repeated and blank lines are skipped.
-    ``quarantine`` has ``source_file, line_no, line, reason``.  Reading
-    raises when no file matches; evaluating either frame raises when a
-    matched file's header differs from the schema's names.
+    ``quarantine`` has ``source_file, line_no, line, reason``.  Raises when
+    no file matches or when a matched file's header differs from the
+    schema's names.
     """
-    lines = numbered_lines(spark, location, pattern)
     header = ",".join(schema.names)
-    bad_header = (F.col("line_no") == 1) & (F.col("line") != F.lit(header))
-    guard = F.when(
-        bad_header,
-        F.raise_error(F.concat(F.lit("header of "), F.col("source_file"), F.lit(" differs from the schema: "), F.col("line"))),
-    ).otherwise(F.lit(True))
-    body = lines.withColumn("_ok", guard).where(F.col("_ok") & (F.col("line_no") > 1) & (F.col("line") != ""))
+    check_headers(spark, location, pattern, header)
+    lines = numbered_lines(spark, location, pattern)
+    body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     text_schema = ", ".join(f"`{n}` string" for n in schema.names)
     parsed = body.withColumn("_f", F.from_csv(F.col("line"), text_schema, {"mode": "PERMISSIVE"})).withColumn(
         "_width", csv_field_count(F.col("line"))
