@@ -4,7 +4,8 @@ Every run (scheduler job) ships its stdout and stderr line by line; lines
 arrive out of order and re-shipped chunks repeat ``(log_file, line_no)``.
 ``console_lines`` tags each line with what it says, and ``run_records``
 folds the lines of a job into one record with a single aggregation keyed
-by ``job_id``, which combines map-side.
+by ``job_id``, which combines map-side; repeated lines fold to the same
+record, so they are not removed first.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ NON_ZERO_EXIT = "non-zero exit status"
 
 
 def console_lines(log: DataFrame) -> DataFrame:
-    """One row per ``(job_id, log_file, line_no)`` with the facts the line states."""
-    lines = log.select("job_id", "log_file", "line_no", "line", "host").dropDuplicates(["job_id", "log_file", "line_no"])
+    """Each console line with the facts it states.
+
+    Re-shipped copies of a line are kept: every fold over lines here is a
+    minimum, maximum or "any", which a repeated identical line cannot
+    change, so removing copies first would only add a shuffle of all lines.
+    """
+    lines = log.select("job_id", "log_file", "line_no", "line", "host")
     line = F.col("line")
     is_banner = line.rlike(BANNER)
     kind = F.regexp_extract(line, BANNER, 2)
