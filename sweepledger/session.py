@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sweepledger") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, AQE, no UI."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "sweepledger") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, ANSI, AQE, no UI.
+
+    The number of shuffle partitions stays the cluster's own setting unless
+    ``shuffle_partitions`` is given, as small local runs do.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,22 +36,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh local folder,
     which is then registered as the session's checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (context.master or "").startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="sweepledger-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sweepledger-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def new_work_path(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint root that nothing uses yet; Spark creates it when it writes."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = new_work_path(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
