@@ -15,6 +15,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,17 @@ from sweepledger.llm.tables import stored
 LENGTH = 4096
 END = 1
 GROUP_PIECES = 20_000
-# Words whose ids a task remembers; the memory is emptied when full.
-KNOWN_WORDS = 400_000
+# Words whose ids a Python worker remembers from task to task; the memory is emptied when full.
+KNOWN_WORDS = 1_000_000
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> tuple:
+    """The tokenizer of a file and the words it has encoded so far."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path), {}
 
 
 def token_ids(texts: list[str], tokenizer, known: dict[str, bytes]) -> Iterator[np.ndarray]:
@@ -52,10 +62,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH
     """``(doc_id, piece, start, length, ids_crc32)`` for every piece of every document; a null text is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
+        tokenizer, known = _tokenizer(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
