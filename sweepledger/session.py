@@ -37,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     which is then registered as the session's checkpoint folder.
     """
     context = spark.sparkContext
-    configured = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         if not context.getCheckpointDir():
             context.setCheckpointDir(configured)
