@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweepledger.llm.tables import stored
+from sweepledger.llm.tables import among, stored
 from sweepledger.llm.words import Words, mix, occurrence_labels, run_starts, signed, span_hashes, text_blocks, word_hashes
 from sweepledger.operators.graph import connected_components
 
@@ -139,8 +139,8 @@ def near_duplicate_classes(
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")), "candidates",
     )
-    ids = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    involved = stored(texts.join(ids, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts")
+    ids = stored(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), "candidate-ids")
+    involved = stored(among(texts, ids, "id").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.join(involved.toDF("src", "a"), "src").join(involved.toDF("dst", "b"), "dst").select("src", "dst", "a", "b")

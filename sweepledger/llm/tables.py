@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sweepledger.session import checkpoint_root, new_work_path
 
+# Eight-byte keys that a broadcast may hold: about 40 MB.
+BROADCAST_KEYS = 2_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
@@ -34,4 +37,14 @@ def bounded_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
     return df.orderBy(F.xxhash64(F.lit(seed), *df.columns), *df.columns).limit(rows)
 
 
-__all__ = ["bounded_sample", "checkpoint_root", "fold", "read_documents", "stored"]
+def among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` stands in ``keys``.
+
+    Up to ``BROADCAST_KEYS`` keys are sent to the rows, so that long texts stay
+    where they are; beyond that both sides are shuffled.
+    """
+    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return df.join(F.broadcast(keys) if few else keys, column, "left_semi")
+
+
+__all__ = ["among", "bounded_sample", "checkpoint_root", "fold", "read_documents", "stored"]
