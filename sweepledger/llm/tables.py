@@ -32,9 +32,19 @@ def fold(column: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def thinned(df: DataFrame, rows: int, total: int, seed: int = 0) -> DataFrame:
+    """About ``rows`` of the ``total`` rows of ``df``, chosen by a hash of their content; all if there are no more."""
+    mark = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(2**31))
+    return df.where(mark < int(min(1.0, rows / max(total, 1)) * 2**31))
+
+
 def bounded_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
-    """At most ``rows`` rows, chosen by a hash of their content, so that the choice does not depend on partitioning."""
-    return df.orderBy(F.xxhash64(F.lit(seed), *df.columns), *df.columns).limit(rows)
+    """At most ``rows`` rows, chosen by a hash of their content, so that the choice does not depend on partitioning.
+
+    Tasks thin their rows out before the limit, so what they send does not grow with their number.
+    """
+    few = thinned(df, rows + rows // 10, df.count(), seed)
+    return few.orderBy(F.xxhash64(F.lit(seed), *df.columns), *df.columns).limit(rows)
 
 
 def among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -47,4 +57,4 @@ def among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return df.join(F.broadcast(keys) if few else keys, column, "left_semi")
 
 
-__all__ = ["among", "bounded_sample", "checkpoint_root", "fold", "read_documents", "stored"]
+__all__ = ["among", "bounded_sample", "checkpoint_root", "fold", "read_documents", "stored", "thinned"]
