@@ -8,10 +8,11 @@ Structured Streaming does with exactly the same input, therefore rewrites
 exactly the same partitions: no row is lost or written twice, and the
 checkpoint folder carries the progress across restarts.
 
-Arrival order does not matter.  Listings are held until both of a run's
-listings have arrived, so a new-output row is emitted once and is never
-later wrong; run status and manifests are recomputed for the jobs and
-scenarios a micro-batch touches and read merge-on-read (latest batch wins).
+Arrival order does not matter, and neither does how a listing or a log is cut
+into files.  Whatever a micro-batch touches is worked out again from all rows
+that have arrived, and the newest result replaces the older one, also when
+the newest is empty.  Stored rows are partitioned by a hash of their key, so
+a micro-batch reads the parts that it touches and not the whole history.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,38 +31,56 @@ from sweepledger.operators import scenarios as sc
 
 LISTING_KEEP = ["job_id", "scenario", "phase", "listed_at", "root", "name"]
 LOG_KEEP = ["job_id", "log_file", "line_no", "line", "host"]
+# Stored rows are dealt into so many parts by a hash of their key.
+STATE_PARTS = 16
 
 
 def _read_prior(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows stored by micro-batches before ``batch_id``; empty when none were stored."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full).drop("batch_id")
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+    return df.where(F.col("batch_id") < batch_id)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id`` of ``path``, replacing an earlier attempt."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
+    """Write ``df`` as the partitions of ``batch_id`` in ``path``, replacing an earlier attempt."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*parts, "batch_id")
         .parquet(path)
     )
 
 
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(STATE_PARTS)).cast("int")
+
+
+def remember(spark: SparkSession, rows: DataFrame, path: str, key: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's rows and return all rows so far of the keys that it touches."""
+    _write_batch(rows.withColumn("part", _part(key)), path, batch_id, "part")
+    touched = rows.select(key).distinct()
+    parts = [r[0] for r in touched.select(_part(key)).distinct().collect()]
+    schema = T.StructType([*rows.schema.fields, T.StructField("part", T.IntegerType())])
+    known = _read_prior(spark, path, schema, batch_id + 1).where(F.col("part").isin(parts))
+    return known.drop("part", "batch_id").join(touched, key, "left_semi")
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by a job's micro-batches, without the batch column."""
-    return _read_prior(spark, path, schema, 2**62)
+    return _read_prior(spark, path, schema, 2**62).drop("batch_id")
 
 
-def latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     """Merge-on-read: for each key, the rows written by its latest micro-batch."""
-    w = Window.partitionBy(*key)
-    return df.withColumn("_last", F.max("batch_id").over(w)).where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+    last = df.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return df.join(last, [key, "batch_id"], "left_semi").drop("batch_id")
 
 
 def run_stream(source: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -86,36 +105,24 @@ NEW_OUTPUT_SCHEMA = T.StructType([
 
 
 def new_outputs_processor(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body that emits each finished run's new outputs once.
-
-    A run is emitted in the micro-batch where both of its listings are
-    first present; later deliveries of either listing are ignored.
-    """
-    entries_path, emitted_path, result_path = f"{out_dir}/state/entries", f"{out_dir}/state/emitted", f"{out_dir}/result"
-    entry_schema = T.StructType([
-        T.StructField("job_id", T.LongType()), T.StructField("scenario", T.StringType()),
-        T.StructField("phase", T.StringType()), T.StructField("root", T.StringType()),
-        T.StructField("name", T.StringType()),
-    ])
-    job_schema = T.StructType([T.StructField("job_id", T.LongType())])
+    """``foreachBatch`` body that works out the new outputs of every run a batch touches."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cur = batch.select(*[f.name for f in entry_schema.fields]).dropDuplicates(["job_id", "phase", "name"])
-        _write_batch(cur, entries_path, batch_id)
-        stored = _read_prior(spark, entries_path, entry_schema, batch_id + 1)
-        touched = cur.select("job_id").distinct()
-        done = _read_prior(spark, emitted_path, job_schema, batch_id)
-        phases = stored.join(touched, "job_id", "left_semi").groupBy("job_id").agg(
-            F.count_distinct("phase").alias("phases")
-        )
-        ready = phases.where(F.col("phases") == 2).select("job_id").join(done, "job_id", "left_anti")
-        _write_batch(ready, emitted_path, batch_id)
-        rows = lst.collect_new_outputs(stored.join(ready, "job_id", "left_semi"))
-        _write_batch(rows.select(*[f.name for f in NEW_OUTPUT_SCHEMA.fields]), result_path, batch_id)
+        cur = batch.select("job_id", "scenario", "phase", "root", "name").dropDuplicates(["job_id", "phase", "name"])
+        known = remember(spark, cur, f"{out_dir}/state/entries", "job_id", batch_id)
+        # A row without a name marks the run as worked out, so that an empty result replaces an older one too.
+        marks = cur.select("job_id", *[F.lit(None).cast("string").alias(c) for c in ("scenario", "root", "name")]).distinct()
+        _write_batch(lst.collect_new_outputs(known).unionByName(marks), f"{out_dir}/result", batch_id)
 
     return process
 
 
+def read_new_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current new outputs of every run."""
+    written = _read_prior(spark, f"{out_dir}/result", NEW_OUTPUT_SCHEMA, 2**62)
+    return latest_per_key(written, "job_id").where(F.col("name").isNotNull()).select(*NEW_OUTPUT_SCHEMA.names)
+
+
 # Live run status --------------------------------------------------------------
 
 STATUS_SCHEMA = T.StructType([
@@ -127,29 +134,20 @@ STATUS_SCHEMA = T.StructType([
 
 
 def run_status_processor(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body that re-derives the status of every job a batch touches."""
-    lines_path, status_path = f"{out_dir}/state/lines", f"{out_dir}/status"
-    line_schema = T.StructType([
-        T.StructField("job_id", T.LongType()), T.StructField("log_file", T.StringType()),
-        T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
-        T.StructField("host", T.StringType()),
-    ])
+    """``foreachBatch`` body that works out the status of every job a batch touches."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cur = batch.select(*LOG_KEEP).dropDuplicates(["job_id", "log_file", "line_no"])
-        _write_batch(cur, lines_path, batch_id)
-        stored = _read_prior(spark, lines_path, line_schema, batch_id + 1)
-        touched = cur.select("job_id").distinct()
-        records = rn.run_records(stored.join(touched, "job_id", "left_semi")).select(*rn.RUN_COLUMNS)
-        _write_batch(records, status_path, batch_id)
+        known = remember(spark, cur, f"{out_dir}/state/lines", "job_id", batch_id)
+        _write_batch(rn.run_records(known).select(*rn.RUN_COLUMNS), f"{out_dir}/status", batch_id)
 
     return process
 
 
 def read_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The live status table: each job's row from the latest batch that touched it."""
-    full = T.StructType(list(STATUS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    return latest_per_key(spark.read.schema(full).parquet(f"{out_dir}/status"), ["job_id"])
+    written = _read_prior(spark, f"{out_dir}/status", STATUS_SCHEMA, 2**62)
+    return latest_per_key(written, "job_id").select(*STATUS_SCHEMA.names)
 
 
 # Scenario intake -------------------------------------------------------------
@@ -161,52 +159,30 @@ def intake_processor(spark: SparkSession, out_dir: str) -> Callable[[DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = sc.validate_requests(batch.select(*sc.SETTINGS, "submitted_at"))
         _write_batch(checked, f"{out_dir}/validated", batch_id)
-        failed = checked.where(F.col("missing_field").isNotNull() | F.col("invalid_field").isNotNull())
-        _write_batch(failed, f"{out_dir}/quarantine", batch_id)
+        _write_batch(sc.failing(checked), f"{out_dir}/quarantine", batch_id)
 
     return process
 
 
 # Manifests -------------------------------------------------------------------
 
-PUBLISHED_SCHEMA = T.StructType([
-    T.StructField("scenario", T.StringType()), T.StructField("job_id", T.LongType()),
-])
+PUBLISHED_SCHEMA = T.StructType([T.StructField("scenario", T.StringType()), T.StructField("job_id", T.LongType())])
 
 
 def publish_processor(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body that rewrites the manifests of the scenarios a batch touches."""
-    entries_path, published_path, manifests_path = (
-        f"{out_dir}/state/entries", f"{out_dir}/state/published", f"{out_dir}/manifests"
-    )
-    entry_schema = T.StructType([
-        T.StructField("job_id", T.LongType()), T.StructField("scenario", T.StringType()),
-        T.StructField("phase", T.StringType()), T.StructField("listed_at", T.TimestampType()),
-        T.StructField("root", T.StringType()), T.StructField("name", T.StringType()),
-    ])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cur = batch.select(*LISTING_KEEP).dropDuplicates(["job_id", "phase", "name"])
-        _write_batch(cur, entries_path, batch_id)
-        stored = _read_prior(spark, entries_path, entry_schema, batch_id + 1)
-        touched = cur.where(F.col("phase") == lst.AFTER).select("scenario").union(
-            stored.join(cur.select("job_id").distinct(), "job_id", "left_semi").select("scenario")
-        ).distinct()
-        scoped = stored.join(touched, "scenario", "left_semi")
-        latest, lines = mf.latest_run_lines(scoped)
-        _write_batch(latest.select("scenario", "job_id"), published_path, batch_id)
-        mf.write_manifests(lines, latest, manifests_path)
+        known = remember(spark, cur, f"{out_dir}/state/entries", "scenario", batch_id)
+        latest, lines = mf.latest_run_lines(known)
+        _write_batch(latest.select("scenario", "job_id"), f"{out_dir}/state/published", batch_id)
+        mf.write_manifests(lines, latest, f"{out_dir}/manifests")
 
     return process
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current manifests: ``scenario, job_id, manifest, line_count``."""
-    full = T.StructType(list(PUBLISHED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    jobs = latest_per_key(spark.read.schema(full).parquet(f"{out_dir}/state/published"), ["scenario"])
-    text = mf.read_manifests(spark, f"{out_dir}/manifests")
-    return jobs.join(text, "scenario", "left").select(
-        "scenario", "job_id",
-        F.coalesce(F.col("manifest"), F.lit("")).alias("manifest"),
-        F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
-    )
+    jobs = latest_per_key(_read_prior(spark, f"{out_dir}/state/published", PUBLISHED_SCHEMA, 2**62), "scenario")
+    return mf.with_manifests(spark, jobs.select("scenario", "job_id"), f"{out_dir}/manifests")

@@ -7,10 +7,13 @@ of them and restarted on the same checkpoint for the rest.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from sweepledger.plans import outputs, runs, scenarios, streams
+from sweepledger.streaming import incremental
 from tests.compare import assert_same
 
 
@@ -40,14 +43,14 @@ def _stage(spark, pieces, source, table, upto):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_new_outputs_stream_matches_batch_after_restart(spark, data_root, tmp_path, scale):
     tables = f"{data_root}/{scale}"
-    # Cut by job and phase: a run's after listing may arrive before its before listing.
-    pieces = _split_table(spark, tables, "output_listing", str(tmp_path / "pieces"), 5, ["job_id", "phase"])
+    # Cut at arbitrary rows: one listing arrives in several files, its parts in any order.
+    pieces = _split_table(spark, tables, "output_listing", str(tmp_path / "pieces"), 5, ["job_id", "phase", "name"])
     pieces.append(pieces[1])  # one file delivered twice
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     _stage(spark, pieces, source, "output_listing", 3)
-    streams.new_outputs_stream(spark, streams.table_stream(spark, source, "output_listing"), out)
+    streams.new_outputs_stream(spark, streams.table_stream(spark, source, "output_listing", 1), out)
     _stage(spark, pieces, source, "output_listing", len(pieces))
-    got = streams.new_outputs_stream(spark, streams.table_stream(spark, source, "output_listing"), out)
+    got = streams.new_outputs_stream(spark, streams.table_stream(spark, source, "output_listing", 1), out)
     want = outputs.collect_new_outputs(spark, tables)
     assert_same(got.toPandas(), want.toPandas())
 
@@ -58,9 +61,9 @@ def test_run_status_stream_matches_batch_after_restart(spark, data_root, tmp_pat
     pieces.append(pieces[0])
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     _stage(spark, pieces, source, "launcher_log", 2)
-    streams.run_status_stream(spark, streams.table_stream(spark, source, "launcher_log"), out)
+    streams.run_status_stream(spark, streams.table_stream(spark, source, "launcher_log", 1), out)
     _stage(spark, pieces, source, "launcher_log", len(pieces))
-    got = streams.run_status_stream(spark, streams.table_stream(spark, source, "launcher_log"), out)
+    got = streams.run_status_stream(spark, streams.table_stream(spark, source, "launcher_log", 1), out)
     assert_same(got.toPandas(), runs.parse_launcher_logs(spark, tables).toPandas())
 
 
@@ -69,9 +72,9 @@ def test_publish_stream_matches_batch_after_restart(spark, data_root, tmp_path):
     pieces = _split_table(spark, tables, "output_listing", str(tmp_path / "pieces"), 4, ["job_id", "phase"])
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     _stage(spark, pieces, source, "output_listing", 2)
-    streams.publish_stream(spark, streams.table_stream(spark, source, "output_listing"), out)
+    streams.publish_stream(spark, streams.table_stream(spark, source, "output_listing", 1), out)
     _stage(spark, pieces, source, "output_listing", len(pieces))
-    got = streams.publish_stream(spark, streams.table_stream(spark, source, "output_listing"), out)
+    got = streams.publish_stream(spark, streams.table_stream(spark, source, "output_listing", 1), out)
     assert_same(got.toPandas(), outputs.publish_scenario_manifests(spark, tables).toPandas())
 
 
@@ -84,3 +87,22 @@ def test_intake_stream_matches_validation(spark, data_root, tmp_path):
     assert_same(got.toPandas(), scenarios.validate_scenario_requests(spark, tables).toPandas())
     quarantined = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
     assert_same(quarantined.toPandas(), scenarios.quarantined_requests(spark, tables).toPandas())
+
+
+def test_streams_read_a_table_that_is_a_folder_of_part_files(spark, data_root, tmp_path):
+    tables = f"{data_root}/odd"
+    spark.read.parquet(f"{tables}/output_listing.parquet").repartition(3).write.parquet(str(tmp_path / "output_listing.parquet"))
+    got = streams.stream_new_outputs(spark, str(tmp_path))
+    assert_same(got.toPandas(), outputs.collect_new_outputs(spark, tables).toPandas())
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.stream_run_status(spark, str(tmp_path))
+
+
+def test_a_micro_batch_reads_only_the_parts_it_touches(spark, tmp_path):
+    path = str(tmp_path / "state")
+    rows = lambda *ids: spark.createDataFrame([(i, "x") for i in ids], "job_id long, line string")
+    incremental.remember(spark, rows(*range(200)), path, "job_id", 0)
+    known = incremental.remember(spark, rows(7), path, "job_id", 1)
+    assert [r.job_id for r in known.collect()] == [7, 7]
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ (=|IN)", plan), plan
