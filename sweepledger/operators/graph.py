@@ -58,7 +58,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return multi.isEmpty() and chained.isEmpty()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst`` of one comparable type.
@@ -66,12 +66,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     """
     checkpoint_root(spark)
     e = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return e.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionByName(
         e.select(F.col("parent").alias("node"), F.col("parent").alias("component"))
     ).distinct()

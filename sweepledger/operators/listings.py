@@ -85,8 +85,8 @@ def jobs_with(listing: DataFrame, phase: str) -> DataFrame:
 def collect_new_outputs(listing: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     """Per finished job, the names of its after listing that its before listing lacks.
 
-    Only jobs with both listings report anything: without a before listing
-    there is nothing to compare against, so no entry can be called new.
+    A job without a before listing found its root empty or missing, so all its
+    names are new.
     Names ending in ``logs`` are dropped.  ``snapshot`` may give the stored
     before listings; by default they are taken from ``listing``.
     """
@@ -100,9 +100,7 @@ def collect_new_outputs(listing: DataFrame, snapshot: DataFrame | None = None) -
         F.first(F.when(F.col("phase") == AFTER, F.col("scenario")), ignorenulls=True).alias("scenario"),
         F.first(F.when(F.col("phase") == AFTER, F.col("root")), ignorenulls=True).alias("root"),
     )
-    new = flags.where(F.col("in_after") & ~F.col("in_before"))
-    has_before = before.select("job_id").distinct()
-    return new.join(has_before, "job_id", "left_semi").select("job_id", "scenario", "root", "name")
+    return flags.where(F.col("in_after") & ~F.col("in_before")).select("job_id", "scenario", "root", "name")
 
 
 def previous_listing(listing: DataFrame) -> DataFrame:

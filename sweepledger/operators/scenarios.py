@@ -11,7 +11,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepledger.functions.numeric import TWO_POW_63, numeric_text_double
@@ -153,34 +153,47 @@ def expand_batches(scenarios: DataFrame, on_overflow: str = "error") -> DataFram
     return out.drop("_chunk", "_guard")
 
 
-def latest_request_per_label(requests: DataFrame) -> DataFrame:
-    """Each label's latest submitted settings, and whether they are ambiguous.
+def setting_versions(requests: DataFrame) -> DataFrame:
+    """Every distinct tuple of the eight settings with the latest time it was submitted (``last_at``)."""
+    return requests.groupBy(*SETTINGS).agg(F.max("submitted_at").alias("last_at"))
+
+
+def merge_versions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Stored setting versions with a delivery of requests merged in.
+
+    Late and repeated deliveries change nothing that a newer one has set.
+    """
+    return stored.unionByName(setting_versions(delivery)).groupBy(*SETTINGS).agg(F.max("last_at").alias("last_at"))
+
+
+def latest_version_per_label(versions: DataFrame) -> DataFrame:
+    """Each label's latest settings, and whether they are ambiguous.
 
     Returns one row per distinct label value (null included) with the
     settings of its latest submission, ``submitted_at`` (the latest time),
-    ``versions`` (distinct eight-setting tuples over all its rows) and
-    ``conflict`` (two different tuples share the latest time).  Rows equal
-    in all eight settings count once.  Repeats are folded map-side first,
-    so the window over a label only sees its distinct settings tuples.
+    ``versions`` (distinct eight-setting tuples) and ``conflict`` (two
+    different tuples share the latest time).  Both steps combine rows before
+    the shuffle, so no task holds all rows of one label.
     """
-    versions = requests.groupBy(*SETTINGS).agg(F.max("submitted_at").alias("last_at"))
-    w = Window.partitionBy("scenario")
-    ranked = versions.select(
-        *SETTINGS, "last_at",
-        F.max("last_at").over(w).alias("submitted_at"),
-        F.count(F.lit(1)).over(w).alias("versions"),
-    ).where(F.col("last_at") == F.col("submitted_at"))
-    latest_w = Window.partitionBy("scenario").orderBy(*[F.col(c).asc_nulls_first() for c in SETTINGS[1:]])
-    picked = ranked.select(
-        "*",
-        F.count(F.lit(1)).over(Window.partitionBy("scenario")).alias("n_at"),
-        F.row_number().over(latest_w).alias("_pick"),
-    ).where(F.col("_pick") == 1)
-    return picked.select(
-        *SETTINGS, "submitted_at", F.col("versions").cast("long").alias("versions"), (F.col("n_at") > 1).alias("conflict")
+    others = SETTINGS[1:]
+    moments = versions.groupBy("scenario", "last_at").agg(F.min(F.struct(*others)).alias("chosen"), F.count(F.lit(1)).alias("n"))
+    latest = moments.groupBy("scenario").agg(F.max(F.struct("last_at", "chosen", "n")).alias("latest"), F.sum("n").alias("versions"))
+    return latest.select(
+        "scenario", *[F.col(f"latest.chosen.{c}").alias(c) for c in others],
+        F.col("latest.last_at").alias("submitted_at"), F.col("versions").cast("long").alias("versions"), (F.col("latest.n") > 1).alias("conflict"),
     )
 
 
+def latest_request_per_label(requests: DataFrame) -> DataFrame:
+    """``latest_version_per_label`` of all versions in a table of requests."""
+    return latest_version_per_label(setting_versions(requests))
+
+
+def failing(checked: DataFrame) -> DataFrame:
+    """The validated requests with a missing or invalid setting."""
+    return checked.where(F.col("missing_field").isNotNull() | F.col("invalid_field").isNotNull())
+
+
 def plan_sweep(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the requests into a batch plan and the rejected labels.
 

@@ -14,7 +14,8 @@ from sweepledger.operators import listings as lst
 from sweepledger.operators import manifests as mf
 from sweepledger.operators.graph import connected_components
 from sweepledger.operators.intervals import overlapping_pairs
-from sweepledger.sources.tables import read_table
+from sweepledger.session import new_work_path
+from sweepledger.sources.tables import read_table, store_table
 
 # Precision of the distinct-name sketch: 2^14 registers, about 0.8% standard error.
 NAME_SKETCH_LG_K = 14
@@ -39,19 +40,19 @@ def snapshot_entries(listing_df: DataFrame) -> DataFrame:
     )
 
 
-def store_snapshot(listing_df: DataFrame, path: str) -> None:
-    """Persist the before listings as Parquet, before any output changes.
+def store_snapshot(listing_df: DataFrame, path: str) -> DataFrame:
+    """Persist the before listings as Parquet, before any output changes, and return the stored copy.
 
     The diff must read this stored copy: a lazy DataFrame would list the
     root again at diff time and see the new outputs as old.  Rewriting the
     same path replaces the snapshot whole.
     """
-    snapshot_entries(listing_df).write.mode("overwrite").parquet(path)
+    return store_table(snapshot_entries(listing_df), path)
 
 
 def snapshot_output_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run's earlier listing of its output root, one row per ``(job_id, name)``."""
-    return snapshot_entries(listing(spark, tables_dir))
+    """Store each run's earlier listing of its output root and return the stored snapshot."""
+    return store_snapshot(listing(spark, tables_dir), new_work_path(spark, "before-snapshot"))
 
 
 def drop_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,18 +242,19 @@ def publish_manifests_frame(listing_df: DataFrame, snapshot: DataFrame | None =
     return mf.manifest_strings(latest, lines)
 
 
-def publish_scenario_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per label, the manifest of its latest finished run's new outputs."""
-    return publish_manifests_frame(listing(spark, tables_dir))
-
-
-def publish_to(spark: SparkSession, listing_df: DataFrame, out_dir: str, scenarios: DataFrame | None = None) -> None:
-    """Write the manifests of ``scenarios`` (default: all labels with a finished run)."""
-    latest, lines = mf.latest_run_lines(listing_df)
+def publish_to(listing_df: DataFrame, out_dir: str, scenarios: DataFrame | None = None, snapshot: DataFrame | None = None) -> DataFrame:
+    """Write the manifests of ``scenarios`` (default: all labels with a finished run) and return them as written."""
+    latest, lines = mf.latest_run_lines(listing_df, snapshot)
     if scenarios is not None:
         latest = latest.join(scenarios.select("scenario").distinct(), "scenario", "left_semi")
         lines = lines.join(latest.select("scenario"), "scenario", "left_semi")
     mf.write_manifests(lines, latest, out_dir)
+    return mf.with_manifests(listing_df.sparkSession, latest, out_dir)
+
+
+def publish_scenario_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the manifest of each label's latest finished run and return all manifests as written."""
+    return publish_to(listing(spark, tables_dir), new_work_path(spark, "manifests"))
 
 
 def manifest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +293,8 @@ def manifest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_manifest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The manifest store with every freshly published scenario replaced whole."""
+    """Merge fresh manifests into the stored ones, whole scenarios at a time, and return the new store."""
     stored = read_table(spark, tables_dir, "published_manifests")
     latest, lines = mf.latest_run_lines(listing(spark, tables_dir))
-    return mf.merge_manifest_store(stored, mf.store_rows(latest, lines))
+    merged = mf.merge_manifest_store(stored, mf.store_rows(latest, lines))
+    return store_table(merged, new_work_path(spark, "manifest-store"))

@@ -13,7 +13,8 @@ from sweepledger.functions.numeric import numeric_text_value
 from sweepledger.functions.text import unicode_normal_form
 from sweepledger.operators import scenarios as ops
 from sweepledger.operators.graph import connected_components
-from sweepledger.sources.tables import read_table
+from sweepledger.session import new_work_path
+from sweepledger.sources.tables import read_table, store_table
 
 PLAN_COLUMNS = ["scenario", "batch", "batch_seed", "population", "runs_per_batch", "first_year", "last_year", "model_path"]
 
@@ -39,20 +40,30 @@ def coerce_numeric_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("text", value.isNotNull().alias("valid"), value.alias("value"))
 
 
-def validate_scenario_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request row typed, with its first missing or invalid setting."""
     return ops.validate_requests(requests(spark, tables_dir))
 
 
+def write_validated_requests(requests_df: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store all requests as validated, and the failing ones as ``quarantine``; returns both tables."""
+    checked = store_table(ops.validate_requests(requests_df), f"{out_dir}/validated")
+    return checked, store_table(ops.failing(checked), f"{out_dir}/quarantine")
+
+
+def validate_scenario_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate all requests, store them and quarantine those with a failing setting."""
+    return write_validated_requests(requests(spark, tables_dir), new_work_path(spark, "requests"))[0]
+
+
 def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked = validate_scenario_requests(spark, tables_dir)
+    checked = checked_requests(spark, tables_dir)
     return checked.where(F.col("missing_field").isNull() & F.col("invalid_field").isNull())
 
 
 def quarantined_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request rows that fail validation, with the failing field."""
-    checked = validate_scenario_requests(spark, tables_dir)
-    return checked.where(F.col("missing_field").isNotNull() | F.col("invalid_field").isNotNull())
+    return ops.failing(checked_requests(spark, tables_dir))
 
 
 def expand_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,30 +83,30 @@ def sweep_plan(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return ops.plan_sweep(requests(spark, tables_dir))
 
 
-def plan_scenario_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def planned_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One seeded row per batch of each label's usable latest request."""
     usable, _ = sweep_plan(spark, tables_dir)
     return ops.plan_rows(usable).select(*PLAN_COLUMNS)
 
 
-def rejected_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labels the sweep plan sets aside, with the reason."""
-    _, rejected = sweep_plan(spark, tables_dir)
-    return rejected
-
-
-def write_sweep_plan(spark: SparkSession, requests_df: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the batch plan and the rejected labels under ``out_dir``.
+def write_sweep_plan(requests_df: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store the batch plan and the rejected labels under ``out_dir``; returns both tables.
 
-    Both tables are replaced whole on every run, so a rerun never mixes two
-    plans.  Returns the two table paths.
+    Both are replaced whole on every run, so a rerun never mixes two plans.
     """
     usable, rejected = ops.plan_sweep(requests_df)
-    plan_path = f"{out_dir.rstrip('/')}/batch_plan"
-    rejected_path = f"{out_dir.rstrip('/')}/rejected_scenarios"
-    ops.plan_rows(usable).select(*PLAN_COLUMNS).write.mode("overwrite").parquet(plan_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    return plan_path, rejected_path
+    plan = store_table(ops.plan_rows(usable).select(*PLAN_COLUMNS), f"{out_dir}/batch_plan")
+    return plan, store_table(rejected, f"{out_dir}/rejected_scenarios")
+
+
+def plan_scenario_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sweep's plan and return its batches."""
+    return write_sweep_plan(requests(spark, tables_dir), new_work_path(spark, "sweep-plan"))[0]
+
+
+def rejected_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sweep's plan and return the labels it sets aside, with the reason."""
+    return write_sweep_plan(requests(spark, tables_dir), new_work_path(spark, "sweep-plan"))[1]
 
 
 def _planned_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +177,7 @@ def seed_collision_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sweep_workload_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned batches, runs and person-years per model directory."""
-    plan = plan_scenario_sweep(spark, tables_dir).withColumn("model_key", ops.strip_one_slash(F.col("model_path")))
+    plan = planned_batches(spark, tables_dir).withColumn("model_key", ops.strip_one_slash(F.col("model_path")))
     dec = "decimal(38,0)"
     years = F.greatest(F.col("last_year").cast(dec) - F.col("first_year").cast(dec) + F.lit(1), F.lit(0).cast(dec))
     person_years = F.col("population").cast(dec) * years * F.col("runs_per_batch").cast(dec)
@@ -186,17 +197,38 @@ def near_duplicate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normal.join(shared, "normal_form").select("scenario", "normal_form", "variants")
 
 
-def scenario_registry(requests_df: DataFrame) -> DataFrame:
+def registry_rows(versions: DataFrame) -> DataFrame:
     """Registry rows: each non-null label's current settings, versions and conflict flag."""
-    latest = ops.latest_request_per_label(requests_df).where(F.col("scenario").isNotNull())
-    others = ops.SETTINGS[1:]
+    latest = ops.latest_version_per_label(versions.where(F.col("scenario").isNotNull()))
     return latest.select(
-        "scenario",
-        *[F.when(~F.col("conflict"), F.col(c)).alias(c) for c in others],
-        "submitted_at", "versions", "conflict",
+        "scenario", *[F.when(~F.col("conflict"), F.col(c)).alias(c) for c in ops.SETTINGS[1:]], "submitted_at", "versions", "conflict",
     )
 
 
+def empty_registry(spark: SparkSession) -> DataFrame:
+    """The stored form of a registry that knows no label: no setting versions."""
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in ops.SETTINGS) + ", last_at timestamp")
+
+
+def merge_into_registry(stored: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
+    """Merge a delivery of requests into a stored registry, as a new stored registry at ``path``.
+
+    A registry is stored as its setting versions with their latest times.
+    Deliveries may come in any order and any number of times.
+    """
+    return store_table(ops.merge_versions(stored, delivery), path)
+
+
+def registry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The registry ``after`` a merge, and whether each label was ``added``, ``updated`` or ``kept`` by it."""
+    state = F.struct(*ops.SETTINGS[1:], "submitted_at", "conflict")
+    old = registry_rows(before).select("scenario", state.alias("old"))
+    new = registry_rows(after).withColumn("new", state)
+    change = F.when(F.col("old").isNull(), "added").when(F.col("old") != F.col("new"), "updated").otherwise("kept")
+    return new.join(old, "scenario", "left").withColumn("change", change).drop("old", "new")
+
+
 def scenario_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scenario registry built from every request, later submissions winning."""
-    return scenario_registry(requests(spark, tables_dir))
+    """Merge every request into a registry and return its rows, later submissions winning."""
+    stored = merge_into_registry(empty_registry(spark), requests(spark, tables_dir), new_work_path(spark, "registry"))
+    return registry_rows(stored)

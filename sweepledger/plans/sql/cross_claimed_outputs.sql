@@ -2,7 +2,7 @@
 WITH e AS (SELECT DISTINCT job_id, phase, scenario, root, name FROM output_listing),
 new AS (
   SELECT DISTINCT a.job_id, a.scenario, a.root, a.name FROM e a
-  WHERE a.phase = 'after' AND a.job_id IN (SELECT job_id FROM e WHERE phase = 'before')
+  WHERE a.phase = 'after'
     AND NOT EXISTS (SELECT 1 FROM e b WHERE b.phase = 'before' AND b.job_id = a.job_id AND b.name = a.name)
     AND NOT ends_with(a.name, 'logs')
 )

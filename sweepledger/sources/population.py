@@ -14,12 +14,14 @@ else the job fails; so does a pattern that matches no file.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sweepledger.functions.text import csv_field_count
+from sweepledger.sources.tables import store_table
 
 # The columns of an initial-population file, in header order, with their types.
 POPULATION_SCHEMA = T.StructType([
@@ -43,6 +45,11 @@ def _file_path_text(uri):
     return F.url_decode(F.regexp_replace(F.regexp_replace(uri, r"^file:(//)?", ""), r"\+", "%2B"))
 
 
+def _plain_path(uri: str) -> str:
+    """A file's address without escapes and with one form of the local scheme, for comparing."""
+    return re.sub("^file:/*", "/", unquote(uri))
+
+
 def numbered_lines(spark: SparkSession, location: str | list[str], pattern: str) -> DataFrame:
     """Every line of every matching file with ``source_file``, ``line_no`` and ``line``.
 
@@ -95,6 +102,11 @@ def check_headers(spark: SparkSession, location: str | list[str], pattern: str,
         .groupBy("uri")
         .agg(F.min_by("line", "seq").alias("line"))
     )
+    # A file without a single byte has no first line.
+    seen = {_plain_path(r.uri) for r in first.select("uri").collect()}
+    empty = sorted(f for f in raw.inputFiles() if _plain_path(f) not in seen)
+    if empty:
+        raise ValueError(f"no header in {', '.join(empty[:5])}")
     bad = first.where(F.col("line") != F.lit(header)).select(_file_path_text(F.col("uri")).alias("f"), "line").limit(5).collect()
     if bad:
         detail = "; ".join(f"{r.f}: {r.line!r}" for r in bad)
@@ -126,7 +138,7 @@ def read_input_files(
     lines = numbered_lines(spark, location, pattern)
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     text_schema = ", ".join(f"`{n}` string" for n in schema.names)
-    parsed = body.withColumn("_f", F.from_csv(F.col("line"), text_schema, {"mode": "PERMISSIVE"})).withColumn(
+    parsed = body.withColumn("_f", F.from_csv(F.col("line"), text_schema, {"mode": "PERMISSIVE", "escape": '"'})).withColumn(
         "_width", csv_field_count(F.col("line"))
     )
     typed = {f.name: F.col(f"_f.`{f.name}`").try_cast(f.dataType) for f in schema.fields}
@@ -153,11 +165,8 @@ def ingest(
     out_dir: str,
     schema: T.StructType = POPULATION_SCHEMA,
     pattern: str = POPULATION_PATTERN,
-) -> tuple[str, str]:
-    """Write the typed rows and the quarantine under ``out_dir``; returns both paths."""
+) -> tuple[DataFrame, DataFrame]:
+    """Store the typed rows and the quarantined lines under ``out_dir``; returns both tables."""
     rows, quarantine = read_input_files(spark, location, schema, pattern)
-    rows_path = f"{out_dir.rstrip('/')}/population"
-    quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    rows.write.mode("overwrite").parquet(rows_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return rows_path, quarantine_path
+    out = out_dir.rstrip("/")
+    return store_table(rows, f"{out}/population"), store_table(quarantine, f"{out}/quarantine")

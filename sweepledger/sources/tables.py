@@ -49,3 +49,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
     cols = TABLE_COLUMNS.get(name)
     return df.select(*cols) if cols else df
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path``, replacing an earlier one, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

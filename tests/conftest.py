@@ -19,9 +19,5 @@ def data_root() -> str:
 def spark(tmp_path_factory):
     session = build_session("local[4]", shuffle_partitions=8, app_name="sweepledger-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

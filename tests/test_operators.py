@@ -128,11 +128,11 @@ def test_new_outputs_one_output_directory(spark):
     before = ["old", "gone"]
     after = ["old", "logs", "catalogs", ".hidden", "LOGS", "_tmp", "logs.txt", "r10", "r2", "Z"]
     rows = [(1, "s", "before", "m/output", n) for n in before] + [(1, "s", "after", "m/output", n) for n in after]
-    rows += [(2, "t", "after", "other/output", "r2")]  # a run without a before listing reports nothing
+    rows += [(2, "t", "after", "other/output", "r2")]  # without a before listing the root was empty: all is new
     listing = spark.createDataFrame(rows * 2, "job_id long, scenario string, phase string, root string, name string")
     got = collect_new_outputs(listing).orderBy("name").collect()
-    assert [r.name for r in got] == sorted([".hidden", "LOGS", "_tmp", "logs.txt", "r10", "r2", "Z"])
-    assert {r.job_id for r in got} == {1}
+    assert [r.name for r in got if r.job_id == 1] == sorted([".hidden", "LOGS", "_tmp", "logs.txt", "r10", "r2", "Z"])
+    assert [r.name for r in got if r.job_id == 2] == ["r2"]
 
 
 def test_manifests_replace_only_published_scenarios(spark, tmp_path):
