@@ -39,11 +39,12 @@ def thinned(df: DataFrame, rows: int, total: int, seed: int = 0) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
-    """At most ``rows`` rows, chosen by a hash of their content, so that the choice does not depend on partitioning.
+    """At most ``rows`` distinct rows, chosen by a hash of their content, so that the choice does not depend on partitioning.
 
-    Tasks thin their rows out before the limit, so what they send does not grow with their number.
+    Rows are thinned out and repeated ones joined before the limit, so what
+    reaches the Spark driver grows neither with the tasks nor with a group of copies.
     """
-    few = thinned(df, rows + rows // 10, df.count(), seed)
+    few = thinned(df, rows + rows // 10, df.count(), seed).distinct()
     return few.orderBy(F.xxhash64(F.lit(seed), *df.columns), *df.columns).limit(rows)
 
 
