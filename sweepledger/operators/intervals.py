@@ -10,7 +10,7 @@ still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,22 @@ def overlapping_pairs(
         .withColumn("overlap_end", oend)
         .drop("_bucket")
     )
+
+
+def overlap_links(windows: DataFrame, key: str, label: str, start: str, end: str, bucket_seconds: int = 86400) -> DataFrame:
+    """Links that join the labels of overlapping windows into the same groups as all overlapping pairs would.
+
+    Within each key and time bucket, windows sorted by start form stretches
+    without a gap.  Every label of a stretch is linked to its smallest one,
+    so the number of links grows with the windows, not with their pairs.
+    Returns distinct ``key, src, dst`` with different labels.
+    """
+    width = int(bucket_seconds) * 1_000_000
+    touched = F.sequence(_bucket(F.col(start), width), _bucket(F.col(end), width))
+    spread = windows.where(F.col(start) <= F.col(end)).withColumn("_bucket", F.explode(touched))
+    by_start = Window.partitionBy(key, "_bucket").orderBy(start, end, label)
+    reached = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = spread.withColumn("_opens", F.when(F.col(start) <= reached, 0).otherwise(1))
+    stretches = opens.withColumn("_stretch", F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    smallest = F.min(label).over(Window.partitionBy(key, "_bucket", "_stretch"))
+    return stretches.select(key, F.col(label).alias("src"), smallest.alias("dst")).where("src != dst").distinct()

@@ -10,10 +10,11 @@ listings: rows are combined map-side, then each key is decided in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepledger.functions.text import ends_with_logs
+from sweepledger.operators.sequences import with_previous
 
 BEFORE = "before"
 AFTER = "after"
@@ -106,18 +107,26 @@ def collect_new_outputs(listing: DataFrame, snapshot: DataFrame | None = None) -
 def previous_listing(listing: DataFrame) -> DataFrame:
     """Each listing with the listing that precedes it on the same root.
 
-    The window runs over listings, not entries, so a root with many entries
-    but few listings is a small sequence.
+    Listings are ordered within slices of time, so no task sorts all
+    listings of a root.
     """
-    w = Window.partitionBy("root").orderBy("order")
-    return listings(listing).select(
+    this = F.struct("job_id", "phase", "listed_at")
+    found = with_previous(listings(listing), "root", "listed_at", F.col("order"), this, "previous")
+    return found.select(
         "root", "job_id", "phase", "listed_at", "order",
-        F.lag("job_id").over(w).alias("prev_job_id"),
-        F.lag("phase").over(w).alias("prev_phase"),
-        F.lag("listed_at").over(w).alias("previous_listed_at"),
+        F.col("previous.job_id").alias("prev_job_id"),
+        F.col("previous.phase").alias("prev_phase"),
+        F.col("previous.listed_at").alias("previous_listed_at"),
     )
 
 
+def latest_entries(listing: DataFrame) -> DataFrame:
+    """The entries of each root's latest listing, once each."""
+    latest = listings(listing).groupBy("root").agg(F.max_by(F.struct("job_id", "phase"), "order").alias("latest"))
+    chosen = latest.select("root", "latest.job_id", "latest.phase")
+    return listing.join(chosen, ["root", "job_id", "phase"], "left_semi").dropDuplicates(["root", "name"])
+
+
 def latest_after_listing(listing: DataFrame) -> DataFrame:
     """Per label, its latest finished run: the after listing of greatest time, then job."""
     after = listings(listing.where(F.col("phase") == AFTER))

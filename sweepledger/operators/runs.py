@@ -113,10 +113,11 @@ RUN_COLUMNS = ["job_id", "scenario", "started_at", "finished_at", "batches_total
 def latest_run_per_label(runs: DataFrame) -> DataFrame:
     """Per label, its run with the greatest start time (ties: greater job id)."""
     return runs.where(F.col("scenario").isNotNull()).groupBy("scenario").agg(
-        F.max_by(F.struct("job_id", "status", "last_batch"), F.struct("started_at", "job_id")).alias("latest")
+        F.max_by(F.struct("job_id", "status", "last_batch", F.col("started_at").alias("at")), F.struct("started_at", "job_id")).alias("latest")
     ).select(
         "scenario",
         F.col("latest.job_id").alias("latest_job"),
         F.col("latest.status").alias("latest_status"),
         F.col("latest.last_batch").alias("latest_last_batch"),
+        F.col("latest.at").alias("latest_started_at"),
     )

@@ -13,7 +13,7 @@ from sweepledger.functions.time import utc_date
 from sweepledger.operators import listings as lst
 from sweepledger.operators import manifests as mf
 from sweepledger.operators.graph import connected_components
-from sweepledger.operators.intervals import overlapping_pairs
+from sweepledger.operators.intervals import overlap_links, overlapping_pairs
 from sweepledger.session import new_work_path
 from sweepledger.sources.tables import read_table, store_table
 
@@ -194,12 +194,12 @@ def concurrent_runs_on_root(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def root_conflict_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels linked, through any chain, by overlapping runs of different labels."""
-    links = concurrent_pairs(listing(spark, tables_dir)).where(F.col("scenario_a") != F.col("scenario_b"))
-    edges = links.select(F.col("scenario_a").alias("src"), F.col("scenario_b").alias("dst"))
-    comp = connected_components(spark, edges)
+    found = overlap_links(run_windows(listing(spark, tables_dir)), "root", "scenario", "start", "end", RUN_BUCKET_SECONDS)
+    links = store_table(found, new_work_path(spark, "conflict-links"))
+    comp = connected_components(spark, links.select("src", "dst"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     roots = (
-        links.join(comp, links["scenario_a"] == comp["node"])
+        links.join(comp, links["src"] == comp["node"])
         .select("component", "root").distinct()
         .groupBy("component").agg(F.count(F.lit(1)).alias("roots"))
     )
@@ -298,3 +298,29 @@ def upsert_manifest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest, lines = mf.latest_run_lines(listing(spark, tables_dir))
     merged = mf.merge_manifest_store(stored, mf.store_rows(latest, lines))
     return store_table(merged, new_work_path(spark, "manifest-store"))
+
+
+def reconcile_manifests(store: DataFrame, listing_df: DataFrame) -> DataFrame:
+    """Every path that a stored manifest names or that a root holds now, with its state.
+
+    ``present``: named and on disk; ``missing``: named and gone from a root
+    that has a listing; ``unchecked``: named, its root was never listed;
+    ``unclaimed``: on disk and in no manifest, log entries left out.
+    """
+    named = store.where("path is not null").select("path", "scenario", F.lit(False).alias("on_disk"))
+    held = lst.latest_entries(listing_df.select("root", "name", "job_id", "phase", "listed_at", "scenario"))
+    disk = held.select(F.concat_ws("/", "root", "name").alias("path"), F.lit(None).cast("string").alias("scenario"), F.lit(True).alias("on_disk"))
+    paths = named.unionByName(disk).groupBy("path").agg(F.count_distinct("scenario").alias("scenarios"), F.max("on_disk").alias("on_disk"))
+    listed = listing_df.select("root").distinct().withColumn("listed", F.lit(True))
+    state = (
+        F.when(F.col("on_disk") & (F.col("scenarios") > 0), "present").when(F.col("on_disk"), "unclaimed")
+        .when(F.col("listed"), "missing").otherwise("unchecked")
+    )
+    root = F.when(F.col("path").contains("/"), F.regexp_replace("path", r"/[^/]*\z", ""))
+    judged = paths.withColumn("root", root).join(listed, "root", "left").select("path", state.alias("state"), "scenarios")
+    return judged.where((F.col("state") != "unclaimed") | ~F.col("path").endswith("logs"))
+
+
+def check_manifests_against_disk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the manifest store up to date and compare it with what the output roots hold now."""
+    return reconcile_manifests(upsert_manifest_store(spark, tables_dir), listing(spark, tables_dir))

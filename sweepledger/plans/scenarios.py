@@ -145,7 +145,7 @@ def seed_collision_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model_key", ops.strip_one_slash(F.col("model_path"))
     )
     key = ["model_key", "population", "first_year", "last_year", "batch_seed"]
-    uses = plan.select(*key, "scenario").distinct()
+    uses = store_table(plan.select(*key, "scenario").distinct(), new_work_path(spark, "seed-uses"))
     hub = uses.groupBy(*key).agg(F.min("scenario").alias("hub"), F.count(F.lit(1)).alias("n"))
     edges = (
         uses.join(hub.where(F.col("n") > 1), key, "inner")

@@ -15,6 +15,7 @@ TABLE_COLUMNS = {
         "entry_type", "size_bytes", "modified_at",
     ],
     "launcher_log": ["job_id", "log_file", "line_no", "line", "host", "shipped_at"],
+    "salvaged_log": ["job_id", "log_file", "line_no", "line", "host", "shipped_at"],
     "population_lines": ["file_path", "line_no", "line"],
     "published_manifests": ["scenario", "line_no", "path", "published_at"],
 }
