@@ -27,6 +27,7 @@ TRAINING_TEXTS = 6000
 UNKNOWN = "und"
 # Characters scored at once; longer texts are cut for scoring only and their parts added up.
 BLOCK = 1 << 19
+ROWS_AT_ONCE = 500
 
 
 class LanguageModel(NamedTuple):
@@ -103,7 +104,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     columns = [c for c in documents.columns if c not in ("lang_pred", "lang_score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "").to_pylist()
             names, scores = [], []
             if model.languages:

@@ -29,7 +29,7 @@ LENGTH = 4096
 END = 1
 GROUP_PIECES = 20_000
 # Words whose ids a Python worker remembers from task to task; the memory is emptied when full.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 
 
 @lru_cache(maxsize=1)

@@ -23,7 +23,7 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 # ASCII letters in lower case, other bytes as they are.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 # Texts are taken in blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 class Words(NamedTuple):
@@ -75,7 +75,7 @@ def _letters(seed: int) -> np.ndarray:
     return np.random.default_rng(1000 + seed).integers(1, 2**64, 256, np.uint64, endpoint=False)
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=2)
 def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     base = int(np.random.default_rng(2000 + seed).integers(2**40, 2**62)) * 4 + 3
     grown = []
@@ -88,7 +88,8 @@ def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
     """Polynomial hash of ``values[start:end]`` for each span."""
-    power, inverse = _powers(1 << max(10, int(len(values)).bit_length()), seed)
+    # One table serves all usual blocks, so that workers keep little between tasks.
+    power, inverse = _powers(max(2 * BLOCK_BYTES, 1 << int(len(values)).bit_length()), seed)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
     return (total[ends] - total[starts]) * inverse[starts]
