@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines; documents left without a word go."""
+    """Remove each source's boilerplate lines; documents without a word go."""
     cleaned = boilerplate_lines.drop_boilerplate_lines(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
