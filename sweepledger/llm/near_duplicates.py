@@ -11,9 +11,16 @@ longest common subsequence of two texts is the longest rising run of matched
 positions.  ``similarity = common / (a + b - common)``; matches too far off the
 diagonal to belong to an alignment that similar lie outside the band.
 
-Copies are joined before anything else, each sketch compares its members with
-its smallest and its largest document only, and candidates that are already
-in one group need no check, so large groups cost no pairs of all members.
+Copies are joined before anything else.  Each sketch first compares its members
+with its smallest and its largest document, and candidates that are already in
+one group need no check, so large groups cost no pairs of all members.
+
+The other members of a sketch that are still in different groups are then held
+against each other by their marks.  A mark has one bit for each of many slots:
+whether an odd number of the text's elements falls there.  Two texts differ in
+at least as many elements as their marks differ in bits, so a pair whose marks
+differ too much is not similar, for certain.  Of the rest, one pair for each
+text is aligned first, and then all that are still in different groups.
 """
 
 from __future__ import annotations
@@ -35,6 +42,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 32
 PICKS = 6
+# Members of a sketch and bytes of their marks that are compared in one go; larger sketches are split into blocks.
+BLOCK_MEMBERS = 2048
+BLOCK_MARKS = 16 << 20
 
 
 def _elements(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +124,71 @@ def _verify(shingle: int, similarity: float):
     return run
 
 
+def _marks(shingle: int):
+    """The number of elements of each text, and its mark of at least eight bits for each of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, marks = [], []
+            for _, _, words in text_blocks(batch.column(1)):
+                labels, first = _elements(words, shingle)
+                for a, b in zip(first, first[1:], strict=False):
+                    bits = max(6, int(8 * (b - a) - 1).bit_length())
+                    odd = np.bincount((labels[a:b] & np.uint64((1 << bits) - 1)).view(np.int64), minlength=1 << bits) & 1
+                    sizes.append(b - a)
+                    marks.append(np.packbits(odd.astype(bool)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary())], ["id", "size", "mark"])
+    return run
+
+
+def possible_pairs(sizes: np.ndarray, marks: list[bytes], groups: np.ndarray, similarity: float, every: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of different groups whose marks do not rule out the similarity: all, or the first of each text."""
+    length = np.array([len(m) for m in marks])
+    for width in np.unique(length):
+        # Similar texts differ in size by less than two, so a mark is at most twice as long as the other; its halves are then added.
+        own, wide = np.flatnonzero(length == width), np.flatnonzero(length == 2 * width)
+        table = np.frombuffer(b"".join(marks[k] for k in own), np.uint64).reshape(len(own), -1)
+        halves = np.frombuffer(b"".join(marks[k] for k in wide), np.uint64).reshape(len(wide), 2, table.shape[1])
+        members, table = np.concatenate([own, wide]), np.concatenate([table, halves[:, 0] ^ halves[:, 1]])
+        for k, one in enumerate(own):
+            others = members[k + 1:]
+            most = (1 - similarity) / (1 + similarity) * (sizes[one] + sizes[others]) + 1e-9
+            near = np.flatnonzero((groups[others] != groups[one]) & (np.abs(sizes[others] - sizes[one]) <= most))
+            near = near[np.bitwise_count(table[k + 1 + near] ^ table[k]).sum(axis=1) <= most[near]]
+            for other in others[near if every else near[:1]].tolist():
+                yield int(one), other
+
+
+def _compare(similarity: float, every: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column(0):
+                fields = {name: members.values.field(name) for name in ("id", "group", "size", "mark")}
+                groups = fields["group"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
+                pairs = list(possible_pairs(fields["size"].to_numpy(), fields["mark"].to_pylist(), groups, similarity, every))
+                if pairs:
+                    yield pa.RecordBatch.from_arrays([fields["id"].take(pa.array(side)) for side in zip(*pairs, strict=True)], ["src", "dst"])
+    return run
+
+
+def _open_pairs(members: DataFrame, marks: DataFrame, groups: DataFrame, similarity: float, every: bool) -> DataFrame:
+    """Pairs ``(src, dst)`` of ``members`` (``key``, ``id``) of one sketch that are in different groups and may be similar."""
+    placed = members.join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    undecided = placed.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("key")
+    marked = stored(placed.join(undecided, "key", "left_semi").join(marks, "id"), "undecided")
+    load = F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum(F.length("mark")) / BLOCK_MARKS)
+    blocks = marked.groupBy("key").agg(F.ceil(load).cast("int").alias("blocks"))
+    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Every two blocks of a sketch meet in one row.
+    cells = (
+        marked.join(blocks, "key").withColumn("block", block).withColumn("other", other)
+        .groupBy("key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+        .agg(F.collect_list(F.struct("id", "group", "size", "mark")).alias("members"))
+    )
+    kind = members.schema["id"].dataType.simpleString()
+    found = cells.select("members").mapInArrow(_compare(similarity, every), f"src {kind}, dst {kind}")
+    return stored(found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "open-pairs")
+
+
 def near_duplicate_classes(
     documents: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY, sketches: int = SKETCHES, picks: int = PICKS,
 ) -> DataFrame:
@@ -159,6 +234,19 @@ def near_duplicate_classes(
     # Copies hang on their first document; an id that repeats with another text ties two groups of copies.
     edges = found.unionByName(verified(rest)).unionByName(same_id.where("src != dst"))
     classes = connected_components(spark, edges)
+    # Each sketch's smallest and largest document are settled; its other members are not.
+    others = stored(heads.join(ends, "key").where("id != lo and id != hi").select("key", "id").distinct(), "other-members")
+    several = others.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    others = others.join(several, "key", "left_semi")
+    marks = involved.mapInArrow(_marks(shingle), f"id {id_type}, size long, mark binary")
+    for every in (False, True):
+        pairs = _open_pairs(others, marks, classes, similarity, every)
+        if pairs.isEmpty():
+            break
+        fresh = pairs.join(links, ["src", "dst"], "left_anti")
+        links = links.select("src", "dst").unionByName(pairs)
+        edges = edges.unionByName(verified(fresh))
+        classes = connected_components(spark, edges)
     return documents.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id")
     )
