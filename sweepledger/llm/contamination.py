@@ -15,6 +15,9 @@ threshold.
    within the radius is missed.
 4. Candidates are verified by their exact similarity.
 
+A text that is shorter than an item can be that item less a few words, so it is
+compared as one window with every longer item that it can still be similar to.
+
 The benchmark is taken in parts of at most ``ITEMS_AT_ONCE`` items; each part
 is broadcast and all documents are searched for it.
 """
@@ -127,6 +130,13 @@ def _search(index: Index, shingle: int, similarity: float):
                     alike = weighted_similarity(own[window:window + size], index.runs[item])
                     if alike >= similarity and (alike, -window) > best.get(item, (0.0, 0)):
                         best[item] = (alike, -window)
+        longer = (index.sizes > len(own)) & (len(own) >= similarity * index.sizes - 1e-9)
+        if longer.any() and total[-1] >= 2 * len(own) * similarity / (1 + similarity) - 1e-9:
+            _, items = candidates(index, _packed(_signs(own).sum(axis=0, dtype=np.int32)[None]))
+            for item in items[longer[items]].tolist():
+                alike = weighted_similarity(own, index.runs[item])
+                if alike >= similarity:
+                    best[item] = (alike, 0)
         return best
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +156,7 @@ def _search(index: Index, shingle: int, similarity: float):
                         rows.append(lo + text)
                         items.append(index.ids[item])
                         starts.append(-start)
-                        lengths.append(int(index.sizes[item]) + shingle - 1)
+                        lengths.append(int(min(index.sizes[item], b - a)) + shingle - 1)
                         alike.append(score)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(alike, pa.float64())],
@@ -160,7 +170,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, shingle: int
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id``
     (a whole number) and ``text``; other columns are ignored.  Words compare
-    without regard to ASCII case.  Null and short texts match nothing, and a
+    without regard to ASCII case.  A text shorter than an item is one window.
+    Null texts and those of fewer than ``shingle`` words match nothing, and a
     document without matches has no row.  Repeated rows match each by itself.
     """
     spark = documents.sparkSession
