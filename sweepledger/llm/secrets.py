@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweepledger.llm.tables import bounded_sample, thinned
+from sweepledger.llm.tables import bounded_sample
 from sweepledger.llm.words import LOWER, Words, text_blocks, word_hashes
 
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -37,7 +37,6 @@ SHORTEST_VALUE = 6
 
 # The field is fitted on at most this many texts that may hold a secret, and as many others.
 TRAINING_TEXTS = 1000
-POOL = 20
 OUTSIDE, BEGIN, INSIDE = range(3)
 STATES = 3
 REACH = 6  # tokens of context on either side of a secret in training
@@ -194,9 +193,8 @@ def _tags(words: Words, texts: list[str]) -> np.ndarray:
 def train_secret_field(documents: DataFrame, texts: int = TRAINING_TEXTS) -> Field | None:
     """Fit the field on bounded samples of texts with and without pattern matches; None if no text has any."""
     hint = r"(?i)password|passwd|secret|token|api_?key|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
-    # Few texts hold a secret, so hints are looked for in a larger pool, which is bounded too.
-    pool = thinned(documents.select("text").where("text is not null"), POOL * texts, documents.count())
-    known = pool.withColumn("hint", F.col("text").rlike(hint))
+    # Few texts may hold a secret, so hints are looked for in all of them before the samples are drawn.
+    known = documents.select("text").where("text is not null").withColumn("hint", F.col("text").rlike(hint))
     rows = [r.text for flag in (True, False) for r in bounded_sample(known.where(F.col("hint") == flag).select("text"), texts).collect()]
     chains, states = [], []
     random = np.random.default_rng(5)
