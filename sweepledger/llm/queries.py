@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepledger.llm import boilerplate_lines, contamination, languages, near_duplicates, packing, quality_rules, quality_scores, repeated_passages, secrets, toxicity
-from sweepledger.llm.tables import fold, read_documents
+from sweepledger.llm.tables import fold, labelled_texts, read_documents
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -32,7 +32,7 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document; labels of a fifth of the ids are held out."""
     documents, labels = read_documents(spark, tables_dir), read_documents(spark, tables_dir, "labels")
-    known = documents.join(labels.where(fold("doc_id", 5) != 0).select("doc_id", "toxic"), "doc_id")
+    known = labelled_texts(documents, labels.where(fold("doc_id", 5) != 0), "toxic", toxicity.TRAINING_TEXTS)
     scores = toxicity.score_toxicity(documents, toxicity.train_toxicity_classifier(known))
     return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -63,7 +63,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; labels of a quarter of the ids are held out."""
     documents, labels = read_documents(spark, tables_dir), read_documents(spark, tables_dir, "labels")
-    known = documents.join(labels.where(fold("doc_id", 4) != 2).select("doc_id", "quality"), "doc_id")
+    known = labelled_texts(documents, labels.where(fold("doc_id", 4) != 2), "quality", quality_scores.TRAINING_TEXTS)
     vectors = quality_scores.context_vectors(documents)
     scores = quality_scores.score_quality(documents, vectors, quality_scores.train_quality_network(known, vectors))
     return scores.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -48,6 +48,15 @@ def bounded_sample(df: DataFrame, rows: int, seed: int = 0) -> DataFrame:
     return few.orderBy(F.xxhash64(F.lit(seed), *df.columns), *df.columns).limit(rows)
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``(text, label)`` of at most ``rows`` documents that ``labels`` marks with 0 or 1.
+
+    Ids are drawn before any text is read, so texts are never shuffled for their labels.
+    """
+    few = bounded_sample(labels.where(F.col(label).isin(0, 1)).select("doc_id", label), rows)
+    return documents.join(F.broadcast(few), "doc_id").select("text", label)
+
+
 def among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows of ``df`` whose ``column`` stands in ``keys``.
 
@@ -58,4 +67,4 @@ def among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return df.join(F.broadcast(keys) if few else keys, column, "left_semi")
 
 
-__all__ = ["among", "bounded_sample", "checkpoint_root", "fold", "read_documents", "stored", "thinned"]
+__all__ = ["among", "bounded_sample", "checkpoint_root", "fold", "labelled_texts", "read_documents", "stored", "thinned"]
