@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepledger.llm import boilerplate_lines, contamination, languages, near_duplicates, packing, quality_rules, quality_scores, repeated_passages, secrets, toxicity
+from sweepledger.llm import boilerplate_lines, contamination, languages, near_duplicates, packing, quality_rules, quality_scores, repeated_passages, secrets, toxicity, whitening
 from sweepledger.llm.tables import fold, labelled_texts, read_documents
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +72,8 @@ def quality_scores_of_documents(spark: SparkSession, tables_dir: str) -> DataFra
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document stands in the training sequences."""
     return packing.pack_documents(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its first whitened components, with what tells their exactness."""
+    return whitening.whiten_embeddings(read_documents(spark, tables_dir, "embeddings"))
