@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepledger.llm import boilerplate_lines, contamination, languages, near_duplicates, packing, quality_rules, quality_scores, repeated_passages, secrets, toxicity, whitening
+from sweepledger.llm import boilerplate_lines, contamination, languages, near_duplicates, packing, pieces, quality_rules, quality_scores, repeated_passages, secrets, toxicity, whitening
 from sweepledger.llm.tables import fold, labelled_texts, read_documents
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +75,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ids every document has, and digests of the ids and of the text they decode to."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    decoded = pieces.decode_ids(pieces.encode_texts(read_documents(spark, tables_dir), model_file), model_file)
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along its first whitened components, with what tells their exactness."""
     return whitening.whiten_embeddings(read_documents(spark, tables_dir, "embeddings"))
