@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepledger.llm import boilerplate_lines, contamination, languages, near_duplicates, packing, pieces, quality_rules, quality_scores, repeated_passages, secrets, toxicity, whitening
+from sweepledger.llm import boilerplate_lines, contamination, filter_audit, languages, near_duplicates, packing, pieces, quality_rules, quality_scores, repeated_passages, secrets, toxicity, whitening
 from sweepledger.llm.tables import fold, labelled_texts, read_documents
+from sweepledger.session import new_work_path
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -85,6 +86,12 @@ def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of the filters."""
+    path = f"{tables_dir.rstrip('/')}/documents.parquet"
+    return filter_audit.audit_filters(spark, path, read_documents(spark, tables_dir, "labels"), new_work_path(spark, "filter-audit"))
+
+
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along its first whitened components, with what tells their exactness."""
     return whitening.whiten_embeddings(read_documents(spark, tables_dir, "embeddings"))
