@@ -153,7 +153,7 @@ def filter_interactions(counters: DataFrame) -> DataFrame:
 
 
 def audit_filters(spark: SparkSession, path: str, labels: DataFrame, out_dir: str, micro_batches: int = MICRO_BATCHES) -> DataFrame:
-    """``filter_interactions`` of all documents in the Parquet file or folder ``path``, taken in up to ``micro_batches`` parts.
+    """``filter_interactions`` of all documents in the Parquet files of a folder or pattern ``path``, taken in up to ``micro_batches`` parts.
 
     Documents have ``doc_id``, ``text`` and ``lang`` (the part); other columns
     are ignored.  ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  Null

@@ -88,7 +88,7 @@ def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of five filters removes from each language, in every order of the filters."""
-    path = f"{tables_dir.rstrip('/')}/documents.parquet"
+    path = f"{tables_dir.rstrip('/')}/documents*.parquet"  # a stream takes a single file only by a pattern
     return filter_audit.audit_filters(spark, path, read_documents(spark, tables_dir, "labels"), new_work_path(spark, "filter-audit"))
 
 
