@@ -29,17 +29,3 @@ def numeric_text_double(text: Column) -> Column:
     cleaned = F.translate(text, " \t\n\x0b\f\r_", "")
     return F.when(text.rlike(NUMERIC_TEXT_PATTERN), cleaned.try_cast("double"))
 
-
-def numeric_text_value(text: Column) -> Column:
-    """The text read as a long, truncated toward zero; null when invalid.
-
-    Invalid means: not matching the pattern, or a truncated magnitude of
-    ``2^63`` or more.  Null and empty text are also null.
-    """
-    d = numeric_text_double(text)
-    return F.when(F.abs(d) < F.lit(TWO_POW_63), d.cast("long"))
-
-
-def numeric_text_valid(text: Column) -> Column:
-    """True when the text reads as a long; false for anything else, null included."""
-    return F.coalesce(numeric_text_value(text).isNotNull(), F.lit(False))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepledger.functions.text import ends_with_logs
 from sweepledger.operators.sequences import with_previous
 
 BEFORE = "before"
@@ -135,6 +134,3 @@ def latest_after_listing(listing: DataFrame) -> DataFrame:
     ).select("scenario", F.col("latest.job_id").alias("job_id"), F.col("latest.root").alias("root"),
              F.col("latest.listed_at").alias("listed_at"))
 
-
-def is_log_entry(name: Column) -> Column:
-    return ends_with_logs(name)

@@ -46,14 +46,14 @@ def check_required(df: DataFrame, fields: list[str] = SETTINGS) -> DataFrame:
 def with_numeric_values(df: DataFrame, fields: list[str] = NUMERIC_SETTINGS) -> DataFrame:
     """Add ``_v_<field>``: each field read as a long, null when missing or invalid.
 
-    The values are computed once in their own projection and referenced
-    afterwards, which keeps the generated code of the later checks small.
+    The texts are read in a generator step of one row each.  The optimizer
+    cannot copy its expressions into later filters and checks, so each pattern
+    and cast is evaluated once and the compiled code stays small.
     """
-    doubles = df.withColumns({f"_d_{f}": numeric_text_double(F.col(f)) for f in fields})
-    values = doubles.withColumns(
-        {f"_v_{f}": F.when(F.abs(F.col(f"_d_{f}")) < F.lit(TWO_POW_63), F.col(f"_d_{f}").cast("long")) for f in fields}
-    )
-    return values.drop(*[f"_d_{f}" for f in fields])
+    doubles = F.struct(*[numeric_text_double(F.col(f)).alias(f"_d_{f}") for f in fields])
+    read = df.select("*", F.inline(F.array(doubles)))
+    values = {f"_v_{f}": F.when(F.abs(F.col(f"_d_{f}")) < F.lit(TWO_POW_63), F.col(f"_d_{f}").cast("long")) for f in fields}
+    return read.withColumns(values).drop(*[f"_d_{f}" for f in fields])
 
 
 def coerce_int(df: DataFrame, fields: list[str] = NUMERIC_SETTINGS) -> DataFrame:

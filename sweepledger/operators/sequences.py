@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 SLICE_MICROS = 3_600_000_000
 
 
-def _sliced(rows: DataFrame, at: str) -> DataFrame:
-    return rows.withColumn("_slice", F.floor(F.unix_micros(at) / F.lit(SLICE_MICROS)))
+def _sliced(rows: DataFrame, at: str | Column) -> DataFrame:
+    """Rows with their slice: an hour of the timestamp named ``at``, or the number that it gives."""
+    return rows.withColumn("_slice", at if isinstance(at, Column) else F.floor(F.unix_micros(at) / F.lit(SLICE_MICROS)))
 
 
-def with_previous(rows: DataFrame, key: str, at: str, order: Column, value: Column, name: str) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, at: str | Column, order: Column, value: Column, name: str) -> DataFrame:
     """Add the last non-null ``value`` among the rows of the same key that come strictly before each row.
 
-    ``order`` must sort rows by the timestamp ``at`` first.
+    ``order`` must sort rows by ``at`` first: a timestamp, or a column of slice numbers.
     """
     sliced = _sliced(rows, at).withColumns({"_order": order, "_value": value})
     earlier = Window.partitionBy(key, "_slice").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,3 +41,19 @@ def with_position(rows: DataFrame, key: str, at: str, order: Column, name: str)
     started = slices.select(key, "_slice", F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_before"))
     numbered = sliced.withColumn("_place", F.row_number().over(within)).join(started, [key, "_slice"])
     return numbered.withColumn(name, F.col("_before") + F.col("_place")).select(*rows.columns, name)
+
+
+def with_running(rows: DataFrame, key: str, at: Column, order: Column, value: Column, name: str, product: bool = False) -> DataFrame:
+    """Add the running sum (or product) of ``value`` over the rows of each key, up to the row itself and those level with it.
+
+    ``at`` gives slice numbers that rise with ``order``.
+    """
+    total = F.product if product else F.sum
+    sliced = _sliced(rows, at).withColumns({"_order": order, "_value": value})
+    across = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy(key, "_slice").agg(total(F.col("_value")).alias("_total"))
+    carried = slices.select(key, "_slice", total(F.col("_total")).over(across).alias("_carried"))
+    within = sliced.withColumn("_within", total(F.col("_value")).over(Window.partitionBy(key, "_slice").orderBy("_order")))
+    before = F.coalesce("_carried", F.lit(1 if product else 0))
+    both = F.col("_within") * before if product else F.col("_within") + before
+    return within.join(carried, [key, "_slice"]).withColumn(name, both).select(*rows.columns, name)

@@ -13,6 +13,7 @@ from sweepledger.functions.time import seconds_between
 from sweepledger.operators import runs as rn
 from sweepledger.operators import scenarios as sc
 from sweepledger.operators.sequences import with_position, with_previous
+from sweepledger.operators.survival import survival_curves, with_survival
 from sweepledger.session import new_work_path
 from sweepledger.sources.tables import read_table, store_table
 
@@ -83,9 +84,8 @@ def forecast_run_times(planned: DataFrame, traced: DataFrame, records: DataFrame
     Past runs are the finished ones whose settings are certain.  Their paces
     are stored at ``work_path``.  Without any the forecasts are null.
     """
-    work = work_per_batch() * F.greatest(F.col("batches"), F.lit(0)).cast("double")
     finished = records.where("status = 'finished'").select("job_id", "finished_at")
-    past = traced.where("match = 'found'").withColumn("work", work).where("work > 0").join(finished, "job_id")
+    past = traced.where("match = 'found'").withColumn("work", work_of_scenario()).where("work > 0").join(finished, "job_id")
     paces = store_table(past.select((seconds_between(F.col("started_at"), F.col("finished_at")) / F.col("work")).alias("pace")), work_path)
     hours_per_batch = F.lit(exact_median(paces, "pace")).cast("double") * work_per_batch() / 3600
     expected = F.col("hours_per_batch") * F.col("batches")
@@ -104,6 +104,48 @@ def forecast_time_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_run_times(planned, run_settings(records, requests), records, new_work_path(spark, "paces"))
 
 
+def work_of_scenario() -> Column:
+    """Simulated person-years of all batches of a scenario."""
+    return work_per_batch() * F.greatest(F.col("batches"), F.lit(0)).cast("double")
+
+
+def slowest_pace(work: Column, limit: Column) -> Column:
+    """The largest pace with ``pace * work <= limit`` as doubles multiply; null without work."""
+    near = F.try_divide(limit, work)
+    return F.coalesce(*[F.when(near * F.lit(1 + k * 2.0**-52) * work <= limit, near * F.lit(1 + k * 2.0**-52)) for k in (2, 1, 0, -1, -2)])
+
+
+def finish_chances(planned: DataFrame, traced: DataFrame, records: DataFrame, work_path: str) -> DataFrame:
+    """Each planned scenario's chance to finish within the cluster's limit, from past runs of its model directory.
+
+    A run that the cluster cut off took at least the limit, and is counted as
+    such (Kaplan-Meier), so that long runs are not left out.  The paces of past
+    runs, in seconds for a unit of work, are stored at ``work_path``.  The
+    chance is 1 without work, and null for a directory without past runs.
+    """
+    limit = F.lit(LIMIT_HOURS * 3600.0)
+    directory = sc.strip_one_slash(F.col("model_path")).alias("directory")
+    ended = records.where("status in ('finished', 'timed_out')").select("job_id", "finished_at", "status")
+    seconds = F.when(F.col("status") == "finished", seconds_between(F.col("started_at"), F.col("finished_at"))).otherwise(limit)
+    past = traced.where("match = 'found'").withColumn("work", work_of_scenario()).where("work > 0").join(ended, "job_id")
+    paces = past.select(directory, (seconds / F.col("work")).alias("pace"), (F.col("status") == "finished").alias("ended")).where("pace is not null")
+    paces = store_table(paces, work_path)
+    counts = paces.groupBy("directory").agg(F.count_if("ended").alias("finished_runs"), F.count_if(~F.col("ended")).alias("cut_off_runs"))
+
+    asked = planned.select("scenario", directory, work_of_scenario().alias("work")).withColumn("pace", slowest_pace(F.col("work"), limit))
+    found = with_survival(asked, survival_curves(paces, "directory", "pace", "ended"), "directory", "pace").join(counts, "directory", "left")
+    chance = F.when(F.col("work") == 0, 1.0).when(F.col("finished_runs").isNotNull(), 1 - F.coalesce("alive", F.lit(1.0)))
+    return found.select("scenario", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("finished_runs", "cut_off_runs")], chance.alias("chance"))
+
+
+def forecast_finish_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of each planned scenario to finish before the cluster ends it."""
+    requests = read_table(spark, tables_dir, "scenario_requests")
+    records = store_table(rn.run_records(read_table(spark, tables_dir, "launcher_log")), new_work_path(spark, "runs"))
+    planned = sc.plan_sweep(requests)[0].where("batches > 0")
+    return finish_chances(planned, run_settings(records, requests), records, new_work_path(spark, "paces"))
+
+
 def launch_queue(planned: DataFrame) -> DataFrame:
     """Launcher calls in turns: calls of the same turn use different model directories.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepledger.functions.numeric import numeric_text_value
 from sweepledger.functions.text import unicode_normal_form
 from sweepledger.operators import scenarios as ops
 from sweepledger.operators.graph import connected_components
@@ -36,8 +35,8 @@ def coerce_numeric_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("text").isNotNull() & (F.col("text") != ""))
         .distinct()
     )
-    value = numeric_text_value(F.col("text"))
-    return texts.select("text", value.isNotNull().alias("valid"), value.alias("value"))
+    read = ops.coerce_int(texts.withColumn("value", F.col("text")), ["value"])
+    return read.select("text", F.col("invalid_field").isNull().alias("valid"), "value")
 
 
 def checked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sweepledger.functions.numeric import numeric_text_value
 from sweepledger.operators import manifests as mf
 from sweepledger.operators import scenarios as sc
 from sweepledger.operators.graph import connected_components
@@ -36,8 +35,20 @@ def _requests(spark, rows):
     ],
 )
 def test_numeric_text(spark, text, expected):
-    got = spark.createDataFrame([(text,)], "t string").select(numeric_text_value(F.col("t"))).first()[0]
-    assert got == expected
+    read = sc.coerce_int(spark.createDataFrame([(text,)], "t string"), ["t"]).first()
+    assert read.t == expected
+    assert read.invalid_field == ("t" if text and expected is None else None)
+
+
+def test_sweep_plan_compiles(spark, data_root):
+    """Without the fallback to uncompiled code, a plan that is too big for one method fails."""
+    requests = spark.read.parquet(f"{data_root}/odd/scenario_requests.parquet")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        usable, rejected = sc.plan_sweep(requests)
+        assert sc.plan_rows(usable).count() and rejected.count()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
 
 
 def test_first_failure_in_field_order(spark):
