@@ -10,7 +10,7 @@ record, so they are not removed first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepledger.functions.time import banner_time
@@ -54,6 +54,13 @@ def console_lines(log: DataFrame) -> DataFrame:
     )
 
 
+def ends_run() -> Column:
+    """Whether a console line tells by itself that its run has ended, well or not."""
+    line, err = F.col("line"), F.col("log_file").endswith(".err")
+    refused = line.startswith(MISSING_SETTING) | line.startswith(BAD_NUMBER) | line.startswith(NO_MODEL_DIR)
+    return (F.regexp_extract(line, BANNER, 2) == "Finished") | (err & refused) | line.contains(TIME_LIMIT) | line.contains(NON_ZERO_EXIT)
+
+
 def run_records(log: DataFrame) -> DataFrame:
     """One record per job: label, times, batch progress, status and failure class."""
     c = console_lines(log)
