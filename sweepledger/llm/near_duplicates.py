@@ -234,10 +234,12 @@ def near_duplicate_classes(
     # Copies hang on their first document; an id that repeats with another text ties two groups of copies.
     edges = found.unionByName(verified(rest)).unionByName(same_id.where("src != dst"))
     classes = connected_components(spark, edges)
-    # Each sketch's smallest and largest document are settled; its other members are not.
-    others = stored(heads.join(ends, "key").where("id != lo and id != hi").select("key", "id").distinct(), "other-members")
-    several = others.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    others = others.join(several, "key", "left_semi")
+    # A sketch whose members are all in one group is settled, and so are the pairs with its smallest and largest document.
+    placed = heads.join(classes.select(F.col("node").alias("id"), F.col("component").alias("group")), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    open_keys = placed.groupBy("key").agg(
+        F.min("id").alias("lo"), F.max("id").alias("hi"), F.min("group").alias("first"), F.max("group").alias("last"), F.count(F.lit(1)).alias("n"),
+    ).where("first < last and n > 3").select("key", "lo", "hi")
+    others = stored(heads.join(open_keys, "key").where("id != lo and id != hi").select("key", "id").distinct(), "other-members")
     marks = involved.mapInArrow(_marks(shingle), f"id {id_type}, size long, mark binary")
     for every in (False, True):
         pairs = _open_pairs(others, marks, classes, similarity, every)
