@@ -120,8 +120,8 @@ def finish_chances(planned: DataFrame, traced: DataFrame, records: DataFrame, wo
 
     A run that the cluster cut off took at least the limit, and is counted as
     such (Kaplan-Meier), so that long runs are not left out.  The paces of past
-    runs, in seconds for a unit of work, are stored at ``work_path``.  The
-    chance is 1 without work, and null for a directory without past runs.
+    runs, in seconds for a unit of work, and the work of the planned scenarios
+    are stored under ``work_path``.  The chance is 1 without work, and null for a directory without past runs.
     """
     limit = F.lit(LIMIT_HOURS * 3600.0)
     directory = sc.strip_one_slash(F.col("model_path")).alias("directory")
@@ -129,10 +129,11 @@ def finish_chances(planned: DataFrame, traced: DataFrame, records: DataFrame, wo
     seconds = F.when(F.col("status") == "finished", seconds_between(F.col("started_at"), F.col("finished_at"))).otherwise(limit)
     past = traced.where("match = 'found'").withColumn("work", work_of_scenario()).where("work > 0").join(ended, "job_id")
     paces = past.select(directory, (seconds / F.col("work")).alias("pace"), (F.col("status") == "finished").alias("ended")).where("pace is not null")
-    paces = store_table(paces, work_path)
+    paces = store_table(paces, f"{work_path}/paces")
     counts = paces.groupBy("directory").agg(F.count_if("ended").alias("finished_runs"), F.count_if(~F.col("ended")).alias("cut_off_runs"))
 
-    asked = planned.select("scenario", directory, work_of_scenario().alias("work")).withColumn("pace", slowest_pace(F.col("work"), limit))
+    asked = store_table(planned.select("scenario", directory, work_of_scenario().alias("work")), f"{work_path}/planned")
+    asked = store_table(asked.withColumn("pace", slowest_pace(F.col("work"), limit)), f"{work_path}/asked")
     found = with_survival(asked, survival_curves(paces, "directory", "pace", "ended"), "directory", "pace").join(counts, "directory", "left")
     chance = F.when(F.col("work") == 0, 1.0).when(F.col("finished_runs").isNotNull(), 1 - F.coalesce("alive", F.lit(1.0)))
     return found.select("scenario", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("finished_runs", "cut_off_runs")], chance.alias("chance"))
