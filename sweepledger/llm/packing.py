@@ -23,59 +23,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sweepledger.llm.pieces import marked_words
 from sweepledger.llm.tables import stored
 
 LENGTH = 4096
 END = 1
 GROUP_PIECES = 20_000
-# Words whose ids a Python worker remembers from task to task; the memory is emptied when full.
+# Words whose ids a Python worker remembers from task to task.
 KNOWN_WORDS = 250_000
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple:
-    """The tokenizer of a file and the words it has encoded so far."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordMemory:
+    """The ids of words, for a tokenizer that drops white space and so encodes each word by itself.
 
-    return Tokenizer.from_file(path), {}
+    Words are kept in two generations.  When the younger one is full it becomes
+    the older one, whose words are forgotten unless they are met again, so common
+    words stay.
+    """
 
+    def __init__(self, tokenizer_file: str, words: int = KNOWN_WORDS):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-def token_ids(texts: list[str], tokenizer, known: dict[str, bytes]) -> Iterator[np.ndarray]:
-    """The ids of each text, then the end id.
+        self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), words // 2
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
 
-    The vocabulary marks word ends and drops white space, so a text's ids are
-    those of its words in turn, and each word is encoded once.
-    """
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    new = list(set().union(*split).difference(known))
-    for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-        known[word] = np.array(encoding.ids, "<u4").tobytes()
-    end = np.array([END], "<u4").tobytes()
-    for words in split:
-        yield np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<u4")
+    def ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as little-endian unsigned 32-bit numbers."""
+        young, old = self.young, self.old
+        new = [word for word in words if word not in young and word not in old]
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False), strict=True):
+            young[word] = np.array(encoding.ids, "<u4").tobytes()
+        for word in old.keys() & words:
+            young[word] = old[word]
+        found = [young[word] for word in words]
+        if len(young) > self.limit:
+            self.old, self.young = young, {}
+        return found
+
+
+@lru_cache(maxsize=1)
+def _memory(tokenizer_file: str) -> WordMemory:
+    return WordMemory(tokenizer_file)
+
+
+def token_ids(column: pa.Array, memory: WordMemory) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of a text column: the first row, the ids of its texts with an end id after each, and where each text's begin."""
+    for lo, _, words, first in marked_words(column, " "):
+        own = memory.ids(words.dictionary.to_pylist())
+        every, size = np.frombuffer(b"".join(own), "<u4"), np.array([len(ids) // 4 for ids in own], np.int64)
+        start, order = np.cumsum(size) - size, words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(size[order])])
+        ids = every[np.arange(ends[-1]) + np.repeat(start[order] - ends[:-1], size[order])]
+        yield lo, np.insert(ids, ends[first[1:]], END), ends[first] + np.arange(len(first))
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` for every piece of every document; a null text is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(tokenizer_file)
+        memory = _memory(tokenizer_file)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                texts = [t or "" for t in part.column(1).to_pylist()]
+            for lo, ids, first in token_ids(batch.column(1), memory):
                 rows, cuts = [], []
-                for k, ids in enumerate(token_ids(texts, tokenizer, known)):
-                    for piece, start in enumerate(range(0, len(ids), length)):
-                        own = ids[start:start + length]
-                        rows.append(k)
-                        cuts.append((piece, start, len(own), zlib.crc32(own)))
+                for k, (a, b) in enumerate(zip(first.tolist(), first[1:].tolist(), strict=False)):
+                    for piece, start in enumerate(range(a, b, length)):
+                        own = ids[start:min(start + length, b)]
+                        rows.append(lo + k)
+                        cuts.append((piece, start - a, len(own), zlib.crc32(own)))
                 columns = zip(*cuts, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True))],
+                    [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
 
@@ -123,27 +142,28 @@ def _improve(a: list[int], b: list[int], sizes: list[int], capacity: int) -> boo
     return change is not None
 
 
-def local_search(bins: list[list[int]], sizes: list[int], capacity: int, rounds: int = 50) -> list[list[int]]:
+def local_search(bins: list[list[int]], sizes: list[int], capacity: int, patience: int = 50) -> list[list[int]]:
     """Raise the sum of squared fills by exchanges between underfull bins, and drop bins that run empty.
 
-    No search is needed once the bins are as few as their content allows.
-    Each round works on the bins with room left, emptiest last.
+    Each round takes the emptiest bin that the last rounds have not tried in
+    vain.  The search ends when the bins are as few as their content allows, or
+    when ``patience`` bins in a row cannot be improved.
     """
-    least = -(-sum(sizes) // capacity)
-    for _ in range(rounds):
-        if len(bins) <= least:
-            break
+    least, vain = -(-sum(sizes) // capacity), 0
+    while len(bins) > least and vain < patience:
         fill = {id(b): sum(sizes[k] for k in b) for b in bins}
         loose = sorted((b for b in bins if fill[id(b)] < capacity), key=lambda b: -fill[id(b)])
-        source, better = loose[-1], False
-        for target in loose[:-1]:
-            while source and _improve(target, source, sizes, capacity):
+        if vain >= len(loose):
+            break
+        source, better = loose.pop(-1 - vain), False
+        for target in loose:
+            # Load moves from the emptier bin to the fuller one.
+            while source and sum(sizes[k] for k in target) >= sum(sizes[k] for k in source) and _improve(target, source, sizes, capacity):
                 better = True
             if not source:
                 break
         bins = [b for b in bins if b]
-        if not better:
-            break
+        vain = 0 if better else vain + 1
     return bins
 
 
