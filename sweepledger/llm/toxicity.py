@@ -3,9 +3,12 @@
 Words and their stems (the first ``STEM`` bytes) fall into hashed buckets with
 a learnt vector each; a word's embedding is the sum of both, so inflected forms
 of a known word are known too.  Filters over one, two and three neighbouring
-words are maximised over the text and feed a logistic output.  The decision threshold is calibrated for each language, as
-told by its most common function words, and scores are shifted so that 0.5 is
-the threshold in every language.
+words are maximised over the text and feed a logistic output.
+
+The decision threshold is calibrated for each language, as told by its most
+common function words, and scores are shifted so that 0.5 is the threshold in
+every language.  Calibration takes every training text, scored by a model that
+has not seen it, so that languages with few toxic texts have a threshold too.
 """
 
 from __future__ import annotations
@@ -25,8 +28,10 @@ DEPTH = 16
 STEM = 4
 WIDTHS = (1, 2, 3)
 FILTERS = 12
-# The classifier is fitted on at most this many labelled texts, a fifth of them for calibration.
+# The classifier is fitted on at most this many labelled texts.
 TRAINING_TEXTS = 8000
+# Thresholds come from this many further models, each fitted without its share of the texts.
+FOLDS = 4
 BATCH = 64
 STEPS = 500
 # Fewer toxic or other calibration texts than this leave a language at the common threshold.
@@ -95,27 +100,21 @@ def _log_odds(model: Classifier, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return features @ model.output[:-1] + model.output[-1], language
 
 
-def fit_classifier(texts: list[str], toxic: list[int]) -> Classifier:
-    """Train on labelled texts; without both labels every text gets their common share as its score."""
+def _fit(parts: list[np.ndarray], labels: np.ndarray) -> Classifier:
+    """Train on the buckets of each text, end marks included; without both labels every text gets their common share."""
     random = np.random.default_rng(3)
-    labels = np.array(toxic, np.float32)
     vectors = random.normal(0, 0.1, (BUCKETS + 1, DEPTH)).astype(np.float32)
     filters = [random.normal(0, 0.2, (w, DEPTH, FILTERS)).astype(np.float32) for w in WIDTHS]
     model = Classifier(vectors, filters, np.zeros((len(WIDTHS), FILTERS), np.float32), np.full(len(WIDTHS) * FILTERS + 1, 0.1, np.float32), np.zeros(len(FUNCTION_WORDS) + 1, np.float32))
-    if len(set(toxic)) < 2:
+    if labels.min(initial=1) == labels.max(initial=0):
         model.output[:] = 0
         model.output[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
         return model
-    parts: list[tuple[np.ndarray, int]] = []  # each text's buckets, end marks included
-    for _, _, words in text_blocks(pa.array(texts, pa.string()), lower=True, gaps=PUNCTUATION):
-        buckets, first, language = _buckets(words)
-        parts += zip(np.split(buckets, first[1:]), language, strict=True)
-    cut = max(1, len(texts) * 4 // 5)
     # The first number of a word's vector starts as how much likelier a toxic text is with the word than without;
     # a few imagined texts of the common mix keep rare words near 0.
-    common = np.array([[1 - labels[:cut].mean()], [labels[:cut].mean()]]).clip(0.01, 0.99)
+    common = np.array([[1 - labels.mean()], [labels.mean()]]).clip(0.01, 0.99)
     seen = np.tile(4 * common, (1, BUCKETS + 1))
-    for (own, _), label in zip(parts[:cut], toxic[:cut], strict=True):
+    for own, label in zip(parts, labels.astype(int), strict=True):
         seen[label, np.unique(own)] += 1
     share = seen / common
     vectors[:, 0] = np.log(share[1] / share[0])
@@ -124,10 +123,10 @@ def fit_classifier(texts: list[str], toxic: list[int]) -> Classifier:
         own[:, 0, :FILTERS // 2] = np.abs(own[:, 0, :FILTERS // 2])
     values = [*filters, model.biases, model.output, vectors]
     squares = [np.full_like(v, 1e-3) for v in values]
-    for _ in range(-(-STEPS * BATCH // cut)):
-        for batch in np.array_split(random.permutation(cut), max(1, cut // BATCH)):
-            buckets = np.concatenate([parts[k][0] for k in batch])
-            first = np.cumsum([0] + [len(parts[k][0]) for k in batch])
+    for _ in range(-(-STEPS * BATCH // len(parts))):
+        for batch in np.array_split(random.permutation(len(parts)), max(1, len(parts) // BATCH)):
+            buckets = np.concatenate([parts[k] for k in batch])
+            first = np.cumsum([0] + [len(parts[k]) for k in batch])
             tops = []
             for response in _responses(model, buckets):
                 tops.append(np.array([a + response[a:b - max(WIDTHS) + 1].argmax(axis=0) for a, b in zip(first, first[1:], strict=False)]))
@@ -158,16 +157,35 @@ def fit_classifier(texts: list[str], toxic: list[int]) -> Classifier:
             squares[-1][ids] += move**2
             vectors[ids] -= 0.05 * move / np.sqrt(squares[-1][ids])
             vectors[BUCKETS] = 0
-    _calibrate(model, texts[cut:], labels[cut:])
     return model
 
 
-def _calibrate(model: Classifier, texts: list[str], labels: np.ndarray) -> None:
+def fit_classifier(texts: list[str], toxic: list[int]) -> Classifier:
+    """Train on labelled texts and calibrate the threshold of each language by cross-validation."""
+    labels, parts, languages = np.array(toxic, np.float32), [], []
+    for _, _, words in text_blocks(pa.array(texts, pa.string()), lower=True, gaps=PUNCTUATION):
+        buckets, first, language = _buckets(words)
+        parts += np.split(buckets, first[1:])
+        languages += language.tolist()
+    model = _fit(parts, labels)
+    if labels.min(initial=1) < labels.max(initial=0):
+        # Each fold holds its share of the toxic texts of every language.
+        fold = np.empty(len(parts), int)
+        fold[np.lexsort((languages, labels))] = np.arange(len(parts)) % FOLDS
+        odds = np.zeros(len(parts))
+        for k in range(FOLDS):
+            unseen = np.flatnonzero(fold == k)
+            part = _fit([parts[j] for j in np.flatnonzero(fold != k)], labels[fold != k])
+            for own in np.array_split(unseen, -(-len(unseen) // BATCH)) if len(unseen) else []:
+                first = np.cumsum([0] + [len(parts[j]) for j in own])
+                features = _features(part, np.concatenate([parts[j] for j in own]), first[:-1], first[1:] - max(WIDTHS) + 1)
+                odds[own] = np.maximum(features, 0) @ part.output[:-1] + part.output[-1]
+        _calibrate(model, odds, np.array(languages), labels)
+    return model
+
+
+def _calibrate(model: Classifier, odds: np.ndarray, language: np.ndarray, labels: np.ndarray) -> None:
     """Set each language's threshold in the middle of those with the best balance of precision and recall (F1)."""
-    if not len(texts):
-        return
-    found = [_log_odds(model, words) for _, _, words in text_blocks(pa.array(texts, pa.string()), lower=True, gaps=PUNCTUATION)]
-    odds, language = (np.concatenate(x) for x in zip(*found, strict=True))
 
     def threshold(own: np.ndarray) -> float | None:
         toxic = labels[own]
