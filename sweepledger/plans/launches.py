@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepledger.functions.statistics import exact_median
-from sweepledger.functions.time import seconds_between
+from sweepledger.functions.time import seconds_between, utc_date
 from sweepledger.operators import runs as rn
 from sweepledger.operators import scenarios as sc
+from sweepledger.operators.combinations import above_average, common_combinations
+from sweepledger.operators.periods import steady_periods
 from sweepledger.operators.sequences import with_position, with_previous
 from sweepledger.operators.survival import survival_curves, with_survival
 from sweepledger.session import new_work_path
@@ -20,6 +22,9 @@ from sweepledger.sources.tables import read_table, store_table
 # The cluster ends a job after two days.
 LIMIT_HOURS = 48
 CALL_SETTINGS = [c for c in sc.SETTINGS if c != "scenario"]
+# Settings are risky when at least this many runs share them and these fail so many times as often as all runs.
+RISKY_RUNS = 20
+RISKY_TIMES = 2
 
 
 def run_settings(records: DataFrame, requests: DataFrame) -> DataFrame:
@@ -164,3 +169,38 @@ def plan_launch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the sweep's launcher calls as a queue without two runs in one model directory at once."""
     usable, _ = sc.plan_sweep(read_table(spark, tables_dir, "scenario_requests"))
     return store_table(launch_queue(usable), new_work_path(spark, "launch-queue"))
+
+
+def node_periods(traced: DataFrame, records: DataFrame) -> DataFrame:
+    """The periods in which each compute node kept its pace, and how much slower it was than in the period before."""
+    finished = records.where("status = 'finished'").select("job_id", "finished_at", "host")
+    past = traced.where("match = 'found'").withColumn("work", work_of_scenario()).where("work > 0").join(finished, "job_id")
+    timed = past.withColumn("seconds", seconds_between(F.col("started_at"), F.col("finished_at"))).where("seconds > 0")
+    paces = timed.select("host", utc_date(F.col("started_at")).alias("day"), F.ln(F.col("seconds") / F.col("work")).alias("pace"))
+    return steady_periods(paces, "host", "day", "pace").select(
+        "host", "first_day", "last_day", F.col("values").alias("runs"), F.exp(F.col("mean") - F.col("previous_mean")).alias("slowdown"),
+    )
+
+
+def find_node_slowdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days from which compute nodes became slower or faster, as slow nodes push runs over the time limit."""
+    records = store_table(rn.run_records(read_table(spark, tables_dir, "launcher_log")), new_work_path(spark, "runs"))
+    return node_periods(run_settings(records, read_table(spark, tables_dir, "scenario_requests")), records)
+
+
+def risky_settings(traced: DataFrame, records: DataFrame, work_path: str, least: int = RISKY_RUNS, times: int = RISKY_TIMES) -> DataFrame:
+    """Combinations of settings that ``least`` runs share and that fail ``times`` as often as all runs; settings left open are null."""
+    ended = records.where("status in ('finished', 'failed', 'timed_out')").select("job_id", (F.col("status") != "finished").alias("failed"))
+    known = traced.where("match = 'found'").dropna(subset=CALL_SETTINGS).withColumn("model_path", sc.strip_one_slash(F.col("model_path")))
+    cases = store_table(known.join(ended, "job_id").select(*CALL_SETTINGS, "failed"), f"{work_path}/cases")
+    total, failed = cases.agg(F.count(F.lit(1)), F.count_if("failed")).first()
+    common = common_combinations(cases, CALL_SETTINGS, "failed", least, f"{work_path}/settings")
+    return above_average(common, total, failed, times).select(
+        *CALL_SETTINGS, F.col("cases").alias("runs"), F.col("flagged").alias("failed_runs"), (F.col("flagged") / F.col("cases")).alias("failure_share"),
+    )
+
+
+def find_risky_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combinations of settings whose runs fail unusually often, to avoid them in the next sweep."""
+    records = store_table(rn.run_records(read_table(spark, tables_dir, "launcher_log")), new_work_path(spark, "runs"))
+    return risky_settings(run_settings(records, read_table(spark, tables_dir, "scenario_requests")), records, new_work_path(spark, "risky-settings"))
