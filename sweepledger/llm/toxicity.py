@@ -106,7 +106,7 @@ def _fit(parts: list[np.ndarray], labels: np.ndarray) -> Classifier:
     vectors = random.normal(0, 0.1, (BUCKETS + 1, DEPTH)).astype(np.float32)
     filters = [random.normal(0, 0.2, (w, DEPTH, FILTERS)).astype(np.float32) for w in WIDTHS]
     model = Classifier(vectors, filters, np.zeros((len(WIDTHS), FILTERS), np.float32), np.full(len(WIDTHS) * FILTERS + 1, 0.1, np.float32), np.zeros(len(FUNCTION_WORDS) + 1, np.float32))
-    if labels.min(initial=1) == labels.max(initial=0):
+    if labels.min(initial=1) >= labels.max(initial=0):
         model.output[:] = 0
         model.output[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
         return model
