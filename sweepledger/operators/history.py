@@ -7,9 +7,9 @@ row for each change, not one for each entry of each listing.
 
 A history is stored as a table of spells and one of the listings seen.  A
 delivery may bring listings of any time.  Only spells of the roots that it
-touches are worked out again: a spell is cut where a new listing lies inside
-it, each name that a new listing holds is a piece of its own, and pieces
-without a listing between them are joined.  So the stored listings' entries are
+touches are worked out again: new listings part the stored ones into stretches,
+a spell is cut into the stretches that it covers, each name that a new listing
+holds is a piece of its own, and pieces without a listing between them are joined.  So the stored listings' entries are
 never needed again, and a late, repeated or reordered delivery ends in the same
 history.
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sweepledger.operators.listings import phase_rank
-from sweepledger.operators.sequences import with_position
+from sweepledger.operators.sequences import SLICE_MICROS, with_position, with_previous, with_running
 from sweepledger.sources.tables import store_table
 
 SPELLS = "root string, name string, seen_from timestamp, gone_at timestamp"
@@ -46,6 +46,14 @@ def _stored(spark: SparkSession, path: str, schema: str, before: int | None = No
     return rows.join(newest, ["root", "version"], "left_semi").drop("version")
 
 
+def _with_stretches(placed: DataFrame) -> DataFrame:
+    """Number the unbroken series of stored listings of each root: ``opens`` is 1 where one begins, ``stretch`` counts those begun."""
+    follows = with_previous(placed, "root", "listed_at", F.col("listed_at"), F.col("fresh"), "follows")
+    opens = (~F.col("fresh") & F.coalesce("follows", F.lit(True))).cast("long")
+    hour = F.floor(F.unix_micros("listed_at") / F.lit(SLICE_MICROS))
+    return with_running(follows.withColumn("opens", opens).drop("follows"), "root", hour, F.col("listed_at"), F.col("opens"), "stretch")
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history: ``root, name, seen_from, gone_at``."""
     return _stored(spark, f"{path}/spells", SPELLS).where("name is not null")
@@ -74,17 +82,21 @@ def merge_listings(listing: DataFrame, path: str, version: int) -> None:
     moments = delivered.join(before, ["root", "listed_at"], "full").select(
         "root", "listed_at", F.greatest("own", "stored").alias("own"), (F.col("stored").isNull() | (F.col("own") > F.col("stored"))).alias("fresh"),
     ).withColumn("fresh", F.coalesce("fresh", F.lit(False)))
-    placed = with_position(moments, "root", "listed_at", F.col("listed_at"), "place")
-    placed = store_table(placed, f"{path}/moments/version={version}")
+    placed = store_table(with_position(moments, "root", "listed_at", F.col("listed_at"), "place"), f"{path}/places/version={version}")
+    placed = store_table(_with_stretches(placed), f"{path}/moments/version={version}")
 
     # Pieces that lie on stored listings only: each spell without the new listings inside it.
     at = {side: placed.select("root", F.col("listed_at").alias(time), F.col("place").alias(side)) for side, time in (("low", "seen_from"), ("high", "gone_at"))}
-    ends = placed.groupBy("root").agg((F.max("place") + 1).alias("end"), F.array_sort(F.collect_list(F.when(F.col("fresh"), F.col("place")))).alias("cuts"))
+    opened = placed.select("root", F.col("listed_at").alias("seen_from"), F.col("place").alias("low"), (F.col("stretch") + F.col("fresh").cast("long")).alias("first"))
+    closed = placed.select("root", F.col("listed_at").alias("gone_at"), F.col("place").alias("high"), (F.col("stretch") - F.col("opens")).alias("last"))
+    ends = placed.groupBy("root").agg((F.max("place") + 1).alias("end"), F.max("stretch").alias("stretches"))
+    stretches = placed.where("not fresh").groupBy("root", "stretch").agg(F.min("place").alias("begin"), F.max("place").alias("until"))
     spells = _stored(spark, f"{path}/spells", SPELLS, version).where("name is not null").join(touched, "root", "left_semi")
-    ranges = spells.join(at["low"], ["root", "seen_from"]).join(at["high"], ["root", "gone_at"], "left").join(ends, "root").withColumn("high", F.coalesce("high", "end"))
-    inside = F.filter("cuts", lambda c: (c >= F.col("low")) & (c < F.col("high")))
-    bounds = F.arrays_zip(F.concat(F.array(F.col("low") - 1), inside).alias("after"), F.concat(inside, F.array("high")).alias("until"))
-    kept = ranges.select("root", "name", F.inline(bounds)).select("root", "name", (F.col("after") + 1).alias("low"), (F.col("until") - 1).alias("high")).where("low <= high")
+    ranges = spells.join(opened, ["root", "seen_from"]).join(closed, ["root", "gone_at"], "left").join(ends, "root").select(
+        "root", "name", "low", F.coalesce("high", "end").alias("high"), "first", F.coalesce("last", "stretches").alias("last"),
+    )
+    covered = ranges.where("first <= last").withColumn("stretch", F.explode(F.sequence("first", "last"))).join(stretches, ["root", "stretch"])
+    kept = covered.select("root", "name", F.greatest("low", "begin").alias("low"), F.least(F.col("high") - 1, F.col("until")).alias("high"))
     entries = ranked.withColumn("own", own).join(placed.where("fresh"), ["root", "listed_at", "own"]).select("root", "name", F.col("place").alias("low"), F.col("place").alias("high"))
     pieces = kept.unionByName(entries.distinct())
 

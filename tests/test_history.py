@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from sweepledger.operators.history import compact, contents_at, merge_listings, read_history
+from sweepledger.operators.history import _with_stretches, compact, contents_at, merge_listings, read_history
 
 COLUMNS = ["job_id", "phase", "listed_at", "root", "name"]
 
@@ -69,3 +69,12 @@ def test_deliveries_in_any_order_end_in_one_history(spark, tmp_path):
     compact(spark, path, str(tmp_path / "compacted"))
     merge_listings(table.where("job_id < 9"), str(tmp_path / "compacted"), 1)
     assert set(map(tuple, read_history(spark, str(tmp_path / "compacted")).collect())) == want
+
+
+def test_new_listings_part_the_stored_ones_into_stretches(spark):
+    start = datetime(2025, 5, 1)
+    fresh = [False, False, True, True, False, True, False, False]
+    rows = [("a", start + timedelta(minutes=25 * k), new, k + 1) for k, new in enumerate(fresh)]
+    found = _with_stretches(spark.createDataFrame(rows, "root string, listed_at timestamp, fresh boolean, place long"))
+    got = [(r.opens, r.stretch) for r in found.orderBy("place").collect()]
+    assert got == [(1, 1), (0, 1), (0, 1), (0, 1), (1, 2), (0, 2), (1, 3), (0, 3)]
