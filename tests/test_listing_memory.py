@@ -7,6 +7,7 @@ import re
 import pytest
 
 from sweepledger.operators import listings as lst
+from sweepledger.plans.outputs import run_windows
 from sweepledger.sources.tables import TABLE_SCHEMAS, store_table
 
 
@@ -31,3 +32,7 @@ def first_steps(df) -> list[str]:
 
 def test_listings_are_counted_down_by_hashing(listing):
     assert first_steps(lst.listings(listing[1])) == ["HashAggregate"]
+
+
+def test_windows_of_runs_are_counted_down_by_hashing(listing):
+    assert first_steps(run_windows(listing[1])) == ["HashAggregate"]
