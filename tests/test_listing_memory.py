@@ -36,3 +36,7 @@ def test_listings_are_counted_down_by_hashing(listing):
 
 def test_windows_of_runs_are_counted_down_by_hashing(listing):
     assert first_steps(run_windows(listing[1])) == ["HashAggregate"]
+
+
+def test_entries_are_shuffled_before_they_are_aggregated(listing):
+    assert first_steps(lst.phase_presence(listing[1])) == ["Exchange"]
