@@ -7,7 +7,7 @@ import re
 import pytest
 
 from sweepledger.operators import listings as lst
-from sweepledger.plans.outputs import run_windows
+from sweepledger.plans.outputs import run_windows, unreported_outputs
 from sweepledger.sources.tables import TABLE_SCHEMAS, store_table
 
 
@@ -40,3 +40,7 @@ def test_windows_of_runs_are_counted_down_by_hashing(listing):
 
 def test_entries_are_shuffled_before_they_are_aggregated(listing):
     assert first_steps(lst.phase_presence(listing[1])) == ["Exchange"]
+
+
+def test_unreported_outputs_sort_nothing_before_the_shuffle(spark, listing):
+    assert "SortAggregate" not in first_steps(unreported_outputs(spark, listing[0]))
