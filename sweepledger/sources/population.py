@@ -138,9 +138,9 @@ def read_input_files(
     lines = numbered_lines(spark, location, pattern)
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     text_schema = ", ".join(f"`{n}` string" for n in schema.names)
-    parsed = body.withColumn("_f", F.from_csv(F.col("line"), text_schema, {"mode": "PERMISSIVE", "escape": '"'})).withColumn(
-        "_width", csv_field_count(F.col("line"))
-    )
+    fields = F.from_csv(F.col("line"), text_schema, {"mode": "PERMISSIVE", "escape": '"'})
+    # As a generator step, so that a line is parsed once and not again for each use of a field.
+    parsed = body.select("*", F.inline(F.array(F.struct(fields.alias("_f"), csv_field_count(F.col("line")).alias("_width")))))
     typed = {f.name: F.col(f"_f.`{f.name}`").try_cast(f.dataType) for f in schema.fields}
     unparsable = F.coalesce(
         *[F.when(F.col(f"_f.`{f.name}`").isNotNull() & typed[f.name].isNull(), F.lit(f.name)) for f in schema.fields]

@@ -15,7 +15,7 @@ from sweepledger.operators.graph import connected_components
 from sweepledger.operators.intervals import overlapping_pairs
 from sweepledger.operators.listings import collect_new_outputs, drop_log_entries
 from sweepledger.sources.listing import list_entries
-from sweepledger.sources.population import read_input_files
+from sweepledger.sources.population import POPULATION_SCHEMA, read_input_files
 
 SETTINGS_DDL = ", ".join(f"{c} string" for c in sc.SETTINGS) + ", submitted_at timestamp"
 
@@ -262,3 +262,9 @@ def test_overlapping_pairs_match_brute_force(spark):
         if a[0] == b[0] and max(a[2], b[2]) <= min(a[3], b[3])
     }
     assert got == want
+
+
+def test_a_population_line_is_parsed_once(spark, tmp_path):
+    (tmp_path / "population_initial_UK_2020.csv").write_text(",".join(POPULATION_SCHEMA.names) + "\n")
+    for table in read_input_files(spark, str(tmp_path)):
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") <= 1
