@@ -11,8 +11,9 @@ checkpoint folder carries the progress across restarts.
 Arrival order does not matter, and neither does how a listing or a log is cut
 into files.  Whatever a micro-batch touches is worked out again from all rows
 that have arrived, and the newest result replaces the older one, also when
-the newest is empty.  Stored rows are partitioned by a hash of their key, so
-a micro-batch reads the parts that it touches and not the whole history.
+the newest is empty.  Stored rows are partitioned by micro-batch and by a hash
+of their key, so a micro-batch reads the parts that it touches and not the
+whole history.
 """
 
 from __future__ import annotations
@@ -63,12 +64,20 @@ def _part(key: str) -> Column:
 
 
 def remember(spark: SparkSession, rows: DataFrame, path: str, key: str, batch_id: int) -> DataFrame:
-    """Store a micro-batch's rows and return all rows so far of the keys that it touches."""
+    """Store a micro-batch's rows and return all rows so far of the keys that it touches.
+
+    The keys of each micro-batch are stored beside its rows.  They tell which
+    earlier micro-batches hold rows of the keys touched now; the others are
+    not read.
+    """
     _write_batch(rows.withColumn("part", _part(key)), path, batch_id, "part")
-    touched = rows.select(key).distinct()
-    parts = [r[0] for r in touched.select(_part(key)).distinct().collect()]
     schema = T.StructType([*rows.schema.fields, T.StructField("part", T.IntegerType())])
-    known = _read_prior(spark, path, schema, batch_id + 1).where(F.col("part").isin(parts))
+    stored = _read_prior(spark, path, schema, batch_id + 1)
+    _write_batch(stored.where(F.col("batch_id") == batch_id).select(key, "part").distinct(), f"{path}-keys", batch_id)
+    keys = _read_prior(spark, f"{path}-keys", T.StructType([schema[key], schema["part"]]), batch_id + 1)
+    touched = keys.where(F.col("batch_id") == batch_id).select(key)
+    held = keys.join(touched, key, "left_semi").agg(F.collect_set("batch_id"), F.collect_set("part")).first()
+    known = stored.where(F.col("batch_id").isin(held[0]) & F.col("part").isin(held[1]))
     return known.drop("part", "batch_id").join(touched, key, "left_semi")
 
 

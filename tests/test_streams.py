@@ -106,3 +106,13 @@ def test_a_micro_batch_reads_only_the_parts_it_touches(spark, tmp_path):
     assert [r.job_id for r in known.collect()] == [7, 7]
     plan = known._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ (=|IN)", plan), plan
+
+
+def test_a_micro_batch_leaves_out_earlier_ones_without_its_keys(spark, tmp_path):
+    path = tmp_path / "state"
+    rows = lambda *ids: spark.createDataFrame([(i, "x") for i in ids], "job_id long, line string")
+    incremental.remember(spark, rows(7), str(path), "job_id", 0)
+    incremental.remember(spark, rows(*range(100, 300)), str(path), "job_id", 1)
+    for file in path.glob("part=*/batch_id=1/*.parquet"):
+        file.write_bytes(b"made unreadable for this test")
+    assert [r.job_id for r in incremental.remember(spark, rows(7), str(path), "job_id", 2).collect()] == [7, 7]
