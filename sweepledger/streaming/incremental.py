@@ -77,7 +77,7 @@ def remember(spark: SparkSession, rows: DataFrame, path: str, key: str, batch_id
     keys = _read_prior(spark, f"{path}-keys", T.StructType([schema[key], schema["part"]]), batch_id + 1)
     touched = keys.where(F.col("batch_id") == batch_id).select(key)
     held = keys.join(touched, key, "left_semi").agg(F.collect_set("batch_id"), F.collect_set("part")).first()
-    known = stored.where(F.col("batch_id").isin(held[0]) & F.col("part").isin(held[1]))
+    known = stored.where(F.col("part").isin(held[1]) & F.col("batch_id").isin(held[0]))
     return known.drop("part", "batch_id").join(touched, key, "left_semi")
 
 
