@@ -11,6 +11,7 @@ its one or two underfull sequences do not count, and small enough for a task.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -25,12 +26,25 @@ from pyspark.sql import functions as F
 
 from sweepledger.llm.pieces import marked_words
 from sweepledger.llm.tables import stored
+from sweepledger.llm.words import LOWER
 
 LENGTH = 4096
 END = 1
 GROUP_PIECES = 20_000
 # Words whose ids a Python worker remembers from task to task.
 KNOWN_WORDS = 250_000
+# Texts are taken in blocks of about this many bytes, in each of which a word is encoded once.
+BLOCK_BYTES = 1 << 22
+UNITS_AT_ONCE = 20_000
+
+# How the tokenizer must change and part texts, for words to be parted here.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+GAP, LETTER, DIGIT, SIGN, ODD = range(5)
+# The kind of each byte. Letters from À to ÿ are a byte 0xC3 and one more; other bytes beyond ASCII follow an odd one.
+KINDS = np.array([
+    GAP if b in b" \t\n\v\f\r" else ODD if b < 32 or b == 127 or b > 191 and b != 0xC3 else LETTER if b > 127 or chr(b).isalpha() else DIGIT if chr(b).isdigit() else SIGN
+    for b in range(256)
+], np.uint8)
 
 
 class WordMemory:
@@ -63,19 +77,101 @@ class WordMemory:
         return found
 
 
+def joined_spans(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all spans end to end, and where each span begins there, with the end of the last one."""
+    ends = np.concatenate([[0], np.cumsum(size)])
+    places = np.repeat(start - ends[:-1], size)
+    places += np.arange(ends[-1])
+    return values[places], ends
+
+
+def split_units(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Part words, which lie end to end in ``data``, as ``SPLIT`` does.
+
+    Returns the data in lower case, where its units begin, which of them are not
+    white space, and which words hold something that only the tokenizer can part.
+    """
+    after, wide = np.append(data[1:], 0), data == 0xC3
+    kind = KINDS[data]
+    odd = (kind == ODD) | wide & ((after == 0x97) | (after == 0xB7)) | (data == ord("<")) & (after == ord("|"))  # signs × and ÷, special tokens
+    lower = np.append(LOWER[data], np.zeros(3, np.uint8))
+    lower[1:len(data)][wide[:-1] & (data[1:] < 0x9F)] += 32
+    start = np.ones(len(data) + 3, bool)
+    start[1:len(data)] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
+    quotes = np.flatnonzero(start & (lower == ord("'")))
+    one, two = lower[quotes + 1], lower[quotes + 2]
+    short = np.isin(one, list(b"stmd"))
+    long = np.isin(one, list(b"rv")) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+    start[quotes[short | long] + 1] = False
+    start[quotes[short] + 2] = start[quotes[long] + 3] = True
+    heads = np.flatnonzero(start[:len(data)])
+    return lower[:len(data)], heads, kind[heads] != GAP, np.logical_or.reduceat(odd, edges[:-1])
+
+
+class WordEncoder:
+    """Encodes many words at once.
+
+    Words in letters of ASCII and from À to ÿ are parted into units here, and
+    the distinct units are encoded as one text, which spares the tokenizer most
+    of its work on each word.  All other words are encoded as they are.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.memory = WordMemory(tokenizer_file)
+        parts = json.loads(self.memory.tokenizer.to_str())
+        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        split = {"type": "Split", "pattern": {"Regex": SPLIT}, "behavior": "Removed", "invert": True}
+        changes = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+        self.parts_words = (
+            parts["normalizer"] == {"type": "Sequence", "normalizers": changes}
+            and parts["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": [split, bytes_only]}
+            and parts["model"]["end_of_word_suffix"] == "</w>" and all(t["content"].startswith("<|") for t in parts["added_tokens"])
+        )
+        names = parts["model"]["vocab"]
+        self.last = np.zeros(max(names.values()) + 1, bool)
+        self.last[[k for name, k in names.items() if name.endswith("</w>")]] = True
+        parts |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}}
+        self.units = Tokenizer.from_str(json.dumps(parts))
+
+    def _unit_ids(self, units: pa.LargeBinaryArray) -> np.ndarray:
+        """The ids of units end to end, some thousand at a time, as the tokenizer needs much memory for each letter."""
+        texts = (b" ".join(units.slice(k, UNITS_AT_ONCE).to_pylist()).decode() for k in range(0, len(units), UNITS_AT_ONCE))
+        return np.concatenate([np.zeros(0, "<u4"), *(np.array(self.units.encode_batch_fast([t], add_special_tokens=False)[0].ids, "<u4") for t in texts)])
+
+    def ids(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words that each begin with white space, and where each word's begin and how many they are."""
+        ids, start, size, rare = np.zeros(0, "<u4"), np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.ones(len(words), bool)
+        if self.parts_words and len(words):
+            _, offsets, data = words.buffers()
+            edges = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+            lower, heads, solid, rare = split_units(np.frombuffer(data, np.uint8)[edges[0]:edges[-1]], edges - edges[0])
+            solid &= ~rare[np.searchsorted(edges - edges[0], heads, side="right") - 1]
+            bounds = pa.py_buffer(np.append(heads, len(lower)))
+            units = pa.Array.from_buffers(pa.large_binary(), len(heads), [None, bounds, pa.py_buffer(lower)]).filter(pa.array(solid)).dictionary_encode()
+            found = self._unit_ids(units.dictionary)
+            ends, order = np.concatenate([[0], np.flatnonzero(self.last[found]) + 1]), units.indices.to_numpy()
+            ids, places = joined_spans(found, ends[order], np.diff(ends)[order])
+            places = places[np.searchsorted(heads[solid], edges - edges[0])]
+            start, size = places[:-1].copy(), np.diff(places)
+        own = self.memory.ids(words.filter(pa.array(rare)).to_pylist())
+        size[rare] = [len(i) // 4 for i in own]
+        start[rare] = len(ids) + np.cumsum(size[rare]) - size[rare]
+        return np.concatenate([ids, np.frombuffer(b"".join(own), "<u4")]), start, size
+
+
 @lru_cache(maxsize=1)
-def _memory(tokenizer_file: str) -> WordMemory:
-    return WordMemory(tokenizer_file)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
 
 
-def token_ids(column: pa.Array, memory: WordMemory) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def token_ids(column: pa.Array, encoder: WordEncoder) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of a text column: the first row, the ids of its texts with an end id after each, and where each text's begin."""
-    for lo, _, words, first in marked_words(column, " "):
-        own = memory.ids(words.dictionary.to_pylist())
-        every, size = np.frombuffer(b"".join(own), "<u4"), np.array([len(ids) // 4 for ids in own], np.int64)
-        start, order = np.cumsum(size) - size, words.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(size[order])])
-        ids = every[np.arange(ends[-1]) + np.repeat(start[order] - ends[:-1], size[order])]
+    for lo, _, words, first in marked_words(column, " ", BLOCK_BYTES):
+        every, start, size = encoder.ids(words.dictionary)
+        order = words.indices.to_numpy()
+        ids, ends = joined_spans(every, start[order], size[order])
         yield lo, np.insert(ids, ends[first[1:]], END), ends[first] + np.arange(len(first))
 
 
@@ -83,9 +179,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH
     """``(doc_id, piece, start, length, ids_crc32)`` for every piece of every document; a null text is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _memory(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
-            for lo, ids, first in token_ids(batch.column(1), memory):
+            for lo, ids, first in token_ids(batch.column(1), encoder):
                 rows, cuts = [], []
                 for k, (a, b) in enumerate(zip(first.tolist(), first[1:].tolist(), strict=False)):
                     for piece, start in enumerate(range(a, b, length)):

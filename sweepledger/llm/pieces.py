@@ -52,7 +52,7 @@ def _segment(words: list[str], model) -> list[list[int]]:
     return [ids[2:] for ids in model.encode(["\n" + word for word in words], num_threads=1)]
 
 
-def marked_words(column: pa.Array, marker: str = MARKER) -> Iterator[tuple[int, int, pa.DictionaryArray, np.ndarray]]:
+def marked_words(column: pa.Array, marker: str = MARKER, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, pa.DictionaryArray, np.ndarray]]:
     """Blocks of a text column: rows ``lo`` to ``hi``, their marked words end to end, and where each text's begin.
 
     ``marker`` is a letter that the model takes for a space, or a space if there is none.
@@ -60,7 +60,7 @@ def marked_words(column: pa.Array, marker: str = MARKER) -> Iterator[tuple[int,
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     lo = 0
     while lo < len(column):
-        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + BLOCK_BYTES, side="right")))
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + block_bytes, side="right")))
         # There is a marker before every text but an empty one.
         texts = [(" " + t.replace(marker, " ")).encode() if t else b"" for t in column.slice(lo, hi - lo).to_pylist()]
         letters = np.frombuffer(b"".join(texts), np.uint8)
